@@ -78,3 +78,8 @@ def duckdb_integer(expr: str) -> str:
         f"AND TRY_CAST({expr} AS HUGEINT) BETWEEN -2147483648 AND 2147483647 "
         f"THEN CAST(TRY_CAST({expr} AS HUGEINT) AS INTEGER) END"
     )
+
+
+def duckdb_trim(expr: str) -> str:
+    """Strip characters up to U+0020 from both ends, in DuckDB SQL."""
+    return f"regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxarchive.functions.text import path_token, trim_blank
-from wxarchive.schema import FIELD_LAYOUT, MIN_LINE_LENGTH
+from wxarchive.functions.text import duckdb_trim, path_token, trim_blank
+from wxarchive.schema import DECODED_COLUMNS, FIELD_LAYOUT, MIN_LINE_LENGTH
 
 
 _SLICES = {name: (start, end) for name, start, end in FIELD_LAYOUT}
@@ -51,3 +51,30 @@ def decode_fixed_width(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame
     return lines.where(is_decodable()).select(
         *field_slices(), *station_columns(), *[F.col(c) for c in carry]
     )
+
+
+def duckdb_decoded_lines(source: str = "station_lines") -> str:
+    """DuckDB statement: every line of ``source`` with its decoded fields.
+
+    Keeps file_path and value and adds the twelve trimmed fields and the
+    station tokens; short lines give fields too (callers filter on length).
+    """
+    fields = []
+    for name, start, end in FIELD_LAYOUT:
+        raw = f"substr(value, {start + 1})" if end is None else f"substr(value, {start + 1}, {end - start})"
+        fields.append(f"{duckdb_trim(raw)} AS {name}")
+    tokens = "string_split(regexp_extract(file_path, '[^/]*$'), '-')"
+    return (
+        "SELECT file_path, value, "
+        + ", ".join(fields)
+        + f", {tokens}[1] AS usaf, {tokens}[2] AS wban FROM {source}"
+    )
+
+
+# Oracle statement over a DuckDB view station_lines: the decoded fields of
+# every line long enough to decode.
+DECODE_FIXED_WIDTH_SQL = f"""
+SELECT {", ".join(DECODED_COLUMNS)}
+FROM ({duckdb_decoded_lines()}) d
+WHERE length(value) >= {MIN_LINE_LENGTH}
+"""

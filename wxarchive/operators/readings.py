@@ -5,9 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxarchive.functions.text import parse_integer
+from wxarchive.functions.text import duckdb_integer, parse_integer
 from wxarchive.schema import MISSING_VALUE
 
+# Oracle statement over a DuckDB view observation_archive: rows with an
+# integer temperature other than -9999, temperature as that integer.
+TEMPERATURE_READINGS_SQL = f"""
+SELECT year, month, day, hour, t AS temperature, wban, usaf
+FROM (SELECT *, {duckdb_integer("temperature")} AS t FROM observation_archive) p
+WHERE t IS NOT NULL AND t <> -9999
+"""
+
 
 def reading_value(temperature: Column | str = "temperature") -> Column:
     """The temperature as an integer, or null when missing (-9999) or unreadable.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
 from wxarchive.operators.requests import validate_year_queries
-from wxarchive.plans.ingest import IngestPlan, ingest_station_files
+from wxarchive.plans.ingest import INGESTED_OBSERVATIONS_SQL, IngestPlan, ingest_station_files
 from wxarchive.sources.archive import read_archive
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,21 @@ FROM valid v JOIN maxima m ON m.year BETWEEN v.f AND v.l
 """
 
 
+# Oracle statement over ingest_runs, station_files, station_lines and
+# observation_archive: yearly station maxima over the archive after ingest.
+INGEST_AND_REPORT_SQL = f"""
+WITH archive AS (
+  SELECT year, usaf, temperature FROM observation_archive
+  UNION ALL
+  SELECT year, usaf, temperature FROM ({INGESTED_OBSERVATIONS_SQL}) i
+)
+SELECT year, usaf, max(t) AS max_temperature
+FROM (SELECT year, usaf, {_TEMPERATURE} AS t FROM archive) p
+WHERE t <> -9999
+GROUP BY year, usaf
+"""
+
+
 def yearly_temperature_report(
     queries: DataFrame, observations: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
-from wxarchive.operators.validate import valid_observations
+from wxarchive.operators.validate import VALID_OBSERVATIONS_SQL, valid_observations
+
+# Oracle statement over a DuckDB view station_lines: the maxima once every
+# line has streamed in.
+YEARLY_MAX_OF_LINES_SQL = f"""
+SELECT year, usaf, max(t) AS max_temperature
+FROM (SELECT year, usaf, {duckdb_integer("temperature")} AS t FROM ({VALID_OBSERVATIONS_SQL}) v) p
+WHERE t <> -9999
+GROUP BY year, usaf
+"""
 
 
 def streaming_yearly_max(lines: DataFrame) -> DataFrame:
