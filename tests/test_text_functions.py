@@ -32,3 +32,20 @@ def test_path_tokens(spark):
     )
     got = [(r[0], r[1]) for r in df.select(path_token("p", 0), path_token("p", 1)).collect()]
     assert got == [("010010", "99999"), ("A1", "B2"), ("plain", None), (" 000027", "63478")]
+
+
+SLICES = st.text(alphabet="+-0123456789 x٥.", min_size=0, max_size=4)
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(SLICES, min_size=1, max_size=40))
+def test_time_patterns_equal_integer_rule_with_ranges(spark, texts):
+    from wxarchive.operators.validate import TIME_PATTERNS
+
+    ranges = {"year": (-(2**31), 2**31 - 1), "month": (1, 12), "day": (1, 31), "hour": (0, 23)}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select(*[df.t.rlike(TIME_PATTERNS[n]).alias(n) for n in ranges]).collect()
+    for text, row in zip(texts, got):
+        value = parse_integer_text(text)
+        for name, (lo, hi) in ranges.items():
+            assert row[name] == (value is not None and lo <= value <= hi), (name, text)

@@ -222,13 +222,9 @@ def stream_station_files_to_archive(spark: SparkSession, folder: str) -> DataFra
 
 def streaming_yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Live yearly maxima over streamed lines; returns the table once caught up."""
-    work = workspace.fresh_dir(spark, "stream-maxima")
-    name = f"yearly_max_{uuid.uuid4().hex[:8]}"
+    checkpoint = f"{workspace.fresh_dir(spark, 'stream-maxima')}/checkpoint"
     query = max_temperature.start_yearly_max(
-        sources.line_table_stream(spark, _lines_source(folder)),
-        f"{work}/checkpoint",
-        name,
-        available_now=True,
+        sources.line_table_stream(spark, _lines_source(folder)), checkpoint, available_now=True
     )
     query.awaitTermination()
-    return spark.table(name)
+    return max_temperature.current_yearly_max(spark, checkpoint)

@@ -1,8 +1,17 @@
-"""Live yearly station maxima over streamed station lines."""
+"""Live yearly station maxima over streamed station lines.
+
+The maxima live in the streaming aggregation's state, kept in the query's
+checkpoint.  The query itself only needs a sink that discards its updates
+(``noop``); the current maxima are read back from the checkpoint with Spark's
+state data source.  What is read is the state as of the last committed
+micro-batch, so a stopped or restarted query shows exactly the maxima of the
+lines it has consumed, even before any new line arrives.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wxarchive.functions.text import duckdb_integer
@@ -33,26 +42,33 @@ def streaming_yearly_max(lines: DataFrame) -> DataFrame:
 def start_yearly_max(
     lines: DataFrame,
     checkpoint: str,
-    query_name: str,
     *,
+    query_name: str | None = None,
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Keep the maxima in an in-memory table named ``query_name``.
-
-    Complete mode re-emits the whole (small) result every trigger, and the
-    state store in ``checkpoint`` restores it after a restart, so a restarted
-    query shows the same table as one that never stopped.
-    """
+    """Start (or resume, with the same checkpoint) the live maxima query."""
     writer = (
         streaming_yearly_max(lines)
-        .writeStream.format("memory")
-        .queryName(query_name)
-        .outputMode("complete")
+        .writeStream.format("noop")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
     )
+    if query_name:
+        writer = writer.queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def current_yearly_max(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The maxima held in the query's state as of its last committed batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    value_field = state.schema["value"].dataType.fieldNames()[0]
+    return state.select(
+        F.col("key.year").alias("year"),
+        F.col("key.usaf").alias("usaf"),
+        F.col("value").getField(value_field).alias("max_temperature"),
+    )
