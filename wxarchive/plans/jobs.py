@@ -148,6 +148,13 @@ def yearly_temperature_report(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+def yearly_max_in_range(
+    spark: SparkSession, folder: str, first: str = "2018", last: str = "2018"
+) -> DataFrame:
+    """Yearly station maxima for one checked year range (default 2018 only)."""
+    return report.yearly_max_in_range(tables.observation_archive(spark, folder), first, last)
+
+
 def scan_year(spark: SparkSession, folder: str, year: int = 2018) -> DataFrame:
     """All stored rows of one year."""
     return archive.scan_year(tables.observation_archive(spark, folder), year)

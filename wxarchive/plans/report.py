@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
-from wxarchive.operators.requests import validate_year_queries
+from wxarchive.operators.requests import check_year_range, validate_year_queries
 from wxarchive.plans.ingest import INGESTED_OBSERVATIONS_SQL, IngestPlan, ingest_station_files
-from wxarchive.sources.archive import read_archive
+from wxarchive.sources.archive import read_archive, scan_year_range
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +93,27 @@ def yearly_temperature_report(
     return report, refused
 
 
+# Oracle statement over a DuckDB view observation_archive: yearly station
+# maxima of the years 2018 to 2018 (the default range of the range report).
+YEARLY_MAX_IN_2018_SQL = f"""
+SELECT year, usaf, max(t) AS max_temperature
+FROM (SELECT year, usaf, {_TEMPERATURE} AS t FROM observation_archive WHERE year BETWEEN 2018 AND 2018) p
+WHERE t <> -9999
+GROUP BY year, usaf
+"""
+
+
+def yearly_max_in_range(observations: DataFrame, first: str | int, last: str | int) -> DataFrame:
+    """Yearly station maxima for one inclusive year range given by a caller.
+
+    The bounds are checked first (ValueError when not integers or reversed);
+    on a partitioned archive the range becomes a partition filter, so only
+    the requested years are read.
+    """
+    lo, hi = check_year_range(first, last)
+    return yearly_max_temperature(scan_year_range(observations, lo, hi))
+
+
 def report_refused(refused: DataFrame) -> int:
     """Log refused requests (count and a few examples with their reason)."""
     count = refused.count()
