@@ -68,7 +68,7 @@ def parse_integer_text(text: str | None) -> int | None:
 
 
 def duckdb_integer(expr: str) -> str:
-    """The integer rule written in DuckDB SQL, for the oracle statements.
+    """The integer rule written in DuckDB SQL, for the DuckDB statements the tests compare with.
 
     DuckDB's own casts accept '5.0', '1e2' and hex, so the pattern guard comes
     first; HUGEINT holds any digit string short enough to matter.

@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 # Integer value of the stored temperature text in DuckDB SQL (null if unreadable).
 _TEMPERATURE = duckdb_integer("temperature")
 
-# Oracle statement over a DuckDB view named observation_archive: yearly
+# DuckDB SQL for the same result, over a DuckDB view named observation_archive: yearly
 # station maxima of integer temperatures other than -9999.
 YEARLY_MAX_TEMPERATURE_SQL = f"""
 SELECT year, usaf, max(t) AS max_temperature
@@ -29,22 +29,22 @@ WHERE t <> -9999
 GROUP BY year, usaf
 """
 
-# Oracle statement: row count per archived year.
+# DuckDB SQL for the same result: row count per archived year.
 YEAR_ROW_COUNT_SQL = """
 SELECT year, count(*) AS rows FROM observation_archive GROUP BY year
 """
 
-# Oracle statement: row count per year and usaf partition.
+# DuckDB SQL for the same result: row count per year and usaf partition.
 PARTITION_ROW_COUNTS_SQL = """
 SELECT year, usaf, count(*) AS rows FROM observation_archive GROUP BY year, usaf
 """
 
-# Oracle statement: row count per year and month.
+# DuckDB SQL for the same result: row count per year and month.
 MONTHLY_ROW_COUNTS_SQL = """
 SELECT year, month, count(*) AS rows FROM observation_archive GROUP BY year, month
 """
 
-# Oracle statement: yearly maxima, leaving out every year that stores any
+# DuckDB SQL for the same result: yearly maxima, leaving out every year that stores any
 # temperature text that is not an integer.
 STRICT_YEARLY_MAX_TEMPERATURE_SQL = f"""
 WITH parsed AS (
@@ -57,7 +57,7 @@ WHERE t <> -9999 AND year NOT IN (SELECT year FROM failed)
 GROUP BY year, usaf
 """
 
-# Oracle statement: first 20 yearly maxima ordered by year, then usaf.
+# DuckDB SQL for the same result: first 20 yearly maxima ordered by year, then usaf.
 RESULT_PREVIEW_SQL = f"""
 SELECT * FROM ({YEARLY_MAX_TEMPERATURE_SQL}) m
 ORDER BY year, usaf

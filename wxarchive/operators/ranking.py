@@ -28,7 +28,7 @@ from wxarchive.schema import STORED_COLUMNS
 
 _TEMPERATURE = duckdb_integer("temperature")
 
-# Oracle statement over a DuckDB view observation_archive: every reading with
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: every reading with
 # its rank among the readings of the same year and usaf, hottest first.
 TEMPERATURE_RANK_SQL = f"""
 WITH readings AS (
@@ -41,7 +41,7 @@ FROM readings
 WHERE temperature IS NOT NULL AND temperature <> -9999
 """
 
-# Oracle statement: stored rows whose temperature equals the yearly maximum
+# DuckDB SQL for the same result: stored rows whose temperature equals the yearly maximum
 # of their year and usaf, with rank 1.
 HOTTEST_OBSERVATIONS_SQL = f"""
 WITH parsed AS (

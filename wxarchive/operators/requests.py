@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.text import duckdb_integer, parse_integer, parse_integer_text
 
-# Oracle statement over DuckDB views ingest_runs and station_files: every
+# DuckDB SQL for the same result, over DuckDB views ingest_runs and station_files: every
 # requested (run, year, station) with its file path and whether it is listed.
 REQUESTED_FILE_MANIFEST_SQL = """
 WITH years AS (
@@ -35,7 +35,7 @@ FROM paths
 _FIRST = duckdb_integer("first_year")
 _LAST = duckdb_integer("last_year")
 
-# Oracle statement over a DuckDB view year_queries: the verdict on each request.
+# DuckDB SQL for the same result, over a DuckDB view year_queries: the verdict on each request.
 VALIDATE_YEAR_QUERIES_SQL = f"""
 WITH parsed AS (
   SELECT query_id, {_FIRST} AS f, {_LAST} AS l FROM year_queries

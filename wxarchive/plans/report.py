@@ -22,7 +22,7 @@ _FIRST = duckdb_integer("first_year")
 _LAST = duckdb_integer("last_year")
 _TEMPERATURE = duckdb_integer("temperature")
 
-# Oracle statement over DuckDB views year_queries and observation_archive:
+# DuckDB SQL for the same result, over DuckDB views year_queries and observation_archive:
 # yearly station maxima for every year inside each valid request's range.
 YEARLY_TEMPERATURE_REPORT_SQL = f"""
 WITH requests AS (
@@ -40,7 +40,7 @@ FROM valid v JOIN maxima m ON m.year BETWEEN v.f AND v.l
 """
 
 
-# Oracle statement over ingest_runs, station_files, station_lines and
+# DuckDB SQL for the same result, over ingest_runs, station_files, station_lines and
 # observation_archive: yearly station maxima over the archive after ingest.
 INGEST_AND_REPORT_SQL = f"""
 WITH archive AS (
@@ -93,7 +93,7 @@ def yearly_temperature_report(
     return report, refused
 
 
-# Oracle statement over a DuckDB view observation_archive: yearly station
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: yearly station
 # maxima of the years 2018 to 2018 (the default range of the range report).
 YEARLY_MAX_IN_2018_SQL = f"""
 SELECT year, usaf, max(t) AS max_temperature
