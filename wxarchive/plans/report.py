@@ -11,7 +11,7 @@ from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
 from wxarchive.operators.requests import check_year_range, validate_year_queries
 from wxarchive.plans.ingest import INGESTED_OBSERVATIONS_SQL, IngestPlan, ingest_station_files
-from wxarchive.sources.archive import read_archive, scan_year_range
+from wxarchive.sources.archive import read_archive, read_archive_years, scan_year_range
 
 log = logging.getLogger(__name__)
 
@@ -72,11 +72,18 @@ def yearly_temperature_report(
     valid = verdicts.where(F.col("status") == "ok").select(
         "query_id", F.col("first_year").alias("lo"), F.col("last_year").alias("hi")
     )
-    maxima = yearly_max_temperature(observations).checkpoint()
-    span = maxima.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
     schema = "query_id bigint, year int, usaf string, max_temperature int"
+    empty = observations.sparkSession.createDataFrame([], schema)
+    # Only years inside some valid request are aggregated; on a partitioned
+    # archive this bound becomes a partition filter of the scan.
+    wanted = valid.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    if wanted is None or wanted["lo"] is None:
+        return empty, refused
+    in_requests = observations.where(F.col("year").between(wanted["lo"], wanted["hi"]))
+    maxima = yearly_max_temperature(in_requests).checkpoint()
+    span = maxima.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
     if span is None or span["lo"] is None:
-        return maxima.sparkSession.createDataFrame([], schema), refused
+        return empty, refused
     width = (span["hi"] - span["lo"]) // _MAX_BUCKETS_PER_REQUEST + 1
     start = F.greatest(F.col("lo"), F.lit(span["lo"]))
     stop = F.least(F.col("hi"), F.lit(span["hi"]))
@@ -114,6 +121,14 @@ def yearly_max_in_range(observations: DataFrame, first: str | int, last: str | i
     return yearly_max_temperature(scan_year_range(observations, lo, hi))
 
 
+def yearly_max_in_range_of_archive(
+    spark: SparkSession, root: str, first: str | int, last: str | int
+) -> DataFrame:
+    """As :func:`yearly_max_in_range`, reading only the requested years of an archive root."""
+    lo, hi = check_year_range(first, last)
+    return yearly_max_temperature(read_archive_years(spark, root, lo, hi))
+
+
 def report_refused(refused: DataFrame) -> int:
     """Log refused requests (count and a few examples with their reason)."""
     count = refused.count()
