@@ -27,3 +27,19 @@ def sql_over_views(spark: SparkSession, observations: DataFrame) -> DataFrame:
     """Register the views and answer the yearly maximum query in SQL."""
     register_views(observations)
     return spark.sql(YEARLY_MAX_OVER_VIEWS_SQL)
+
+
+# The same question for one year, with the year as a named parameter marker
+# (bound by Spark, never spliced into the text).
+YEAR_MAX_OVER_VIEWS_SQL = f"""
+SELECT year, usaf, max(temperature) AS max_temperature
+FROM {READINGS_VIEW}
+WHERE year = :year
+GROUP BY year, usaf
+"""
+
+
+def year_max_over_views(spark: SparkSession, observations: DataFrame, year: int) -> DataFrame:
+    """Register the views and answer the yearly maximum for one year in SQL."""
+    register_views(observations)
+    return spark.sql(YEAR_MAX_OVER_VIEWS_SQL, args={"year": int(year)})
