@@ -1,4 +1,7 @@
-"""One test per awkward input: lengths, padding, bad fields, odd stations."""
+"""One test per awkward input: lengths, padding, bad fields, odd stations.
+
+Every line here, including the corrupted ones, is made up for the test.
+"""
 
 from __future__ import annotations
 

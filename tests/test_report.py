@@ -1,4 +1,7 @@
-"""Year-range reports against a brute-force loop, including extreme bounds."""
+"""Year-range reports against a brute-force loop, including extreme bounds.
+
+Observations and requests (some deliberately malformed) are made up for the test.
+"""
 
 from __future__ import annotations
 

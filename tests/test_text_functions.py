@@ -1,4 +1,7 @@
-"""The integer rule and path tokens agree with plain Python definitions."""
+"""The integer rule and path tokens agree with plain Python definitions.
+
+Texts are generated or made up for the test.
+"""
 
 from __future__ import annotations
 
