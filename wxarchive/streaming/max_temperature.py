@@ -63,8 +63,24 @@ def start_yearly_max(
     return writer.start()
 
 
+def _has_committed_batch(spark: SparkSession, checkpoint: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/commits")
+    fs = commits.getFileSystem(conf)
+    return fs.exists(commits) and any(
+        status.getPath().getName().isdigit() for status in fs.listStatus(commits)
+    )
+
+
 def current_yearly_max(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The maxima held in the query's state as of its last committed batch."""
+    """The maxima held in the query's state as of its last committed batch.
+
+    Before the first batch commits there is no state yet: the result is then
+    empty, with the same columns.
+    """
+    if not _has_committed_batch(spark, checkpoint):
+        return spark.createDataFrame([], "year int, usaf string, max_temperature int")
     state = spark.read.format("statestore").load(checkpoint)
     value_field = state.schema["value"].dataType.fieldNames()[0]
     return state.select(
