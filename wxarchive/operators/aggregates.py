@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 # Integer value of the stored temperature text in DuckDB SQL (null if unreadable).
 _TEMPERATURE = duckdb_integer("temperature")
 
-# DuckDB SQL for the same result, over a DuckDB view named observation_archive: yearly
-# station maxima of integer temperatures other than -9999.
+# DuckDB SQL for the same result, over a DuckDB view named observation_archive: yearly station
+# maxima of integer temperatures other than -9999.
 YEARLY_MAX_TEMPERATURE_SQL = f"""
 SELECT year, usaf, max(t) AS max_temperature
 FROM (SELECT year, usaf, {_TEMPERATURE} AS t FROM observation_archive)

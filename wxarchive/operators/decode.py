@@ -80,8 +80,8 @@ def duckdb_decoded_lines(source: str = "station_lines") -> str:
     )
 
 
-# DuckDB SQL for the same result, over a DuckDB view station_lines: the decoded fields of
-# every line long enough to decode.
+# DuckDB SQL for the same result, over a DuckDB view station_lines: the decoded fields of every
+# line long enough to decode.
 DECODE_FIXED_WIDTH_SQL = f"""
 SELECT {", ".join(DECODED_COLUMNS)}
 FROM ({duckdb_decoded_lines()}) d

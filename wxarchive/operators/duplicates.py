@@ -9,8 +9,8 @@ from wxarchive.schema import STORED_COLUMNS
 
 STATION_HOUR = ["usaf", "wban", "year", "month", "day", "hour"]
 
-# DuckDB SQL for the same result, over a DuckDB view observation_archive: station hours held
-# by more than one row, with the number of rows and of distinct rows.
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: station hours held by
+# more than one row, with the number of rows and of distinct rows.
 REPEATED_OBSERVATIONS_SQL = """
 WITH variants AS (
   SELECT usaf, wban, year, month, day, hour, count(*) AS n

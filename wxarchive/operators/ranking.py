@@ -28,8 +28,8 @@ from wxarchive.schema import STORED_COLUMNS
 
 _TEMPERATURE = duckdb_integer("temperature")
 
-# DuckDB SQL for the same result, over a DuckDB view observation_archive: every reading with
-# its rank among the readings of the same year and usaf, hottest first.
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: every reading with its
+# rank among the readings of the same year and usaf, hottest first.
 TEMPERATURE_RANK_SQL = f"""
 WITH readings AS (
   SELECT year, month, day, hour, {_TEMPERATURE} AS temperature, wban, usaf
@@ -41,8 +41,8 @@ FROM readings
 WHERE temperature IS NOT NULL AND temperature <> -9999
 """
 
-# DuckDB SQL for the same result: stored rows whose temperature equals the yearly maximum
-# of their year and usaf, with rank 1.
+# DuckDB SQL for the same result: stored rows whose temperature equals the yearly maximum of their
+# year and usaf, with rank 1.
 HOTTEST_OBSERVATIONS_SQL = f"""
 WITH parsed AS (
   SELECT *, {_TEMPERATURE} AS t FROM observation_archive

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from wxarchive.functions.text import duckdb_integer, parse_integer
 from wxarchive.schema import MISSING_VALUE
 
-# DuckDB SQL for the same result, over a DuckDB view observation_archive: rows with an
-# integer temperature other than -9999, temperature as that integer.
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: rows with an integer
+# temperature other than -9999, temperature as that integer.
 TEMPERATURE_READINGS_SQL = f"""
 SELECT year, month, day, hour, t AS temperature, wban, usaf
 FROM (SELECT *, {duckdb_integer("temperature")} AS t FROM observation_archive) p

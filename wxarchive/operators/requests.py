@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.text import duckdb_integer, parse_integer, parse_integer_text
 
-# DuckDB SQL for the same result, over DuckDB views ingest_runs and station_files: every
-# requested (run, year, station) with its file path and whether it is listed.
+# DuckDB SQL for the same result, over DuckDB views ingest_runs and station_files: every requested
+# (run, year, station) with its file path and whether it is listed.
 REQUESTED_FILE_MANIFEST_SQL = """
 WITH years AS (
   SELECT run_id, unnest(years) AS file_year, stations FROM ingest_runs

@@ -22,8 +22,8 @@ _FIRST = duckdb_integer("first_year")
 _LAST = duckdb_integer("last_year")
 _TEMPERATURE = duckdb_integer("temperature")
 
-# DuckDB SQL for the same result, over DuckDB views year_queries and observation_archive:
-# yearly station maxima for every year inside each valid request's range.
+# DuckDB SQL for the same result, over DuckDB views year_queries and observation_archive: yearly
+# station maxima for every year inside each valid request's range.
 YEARLY_TEMPERATURE_REPORT_SQL = f"""
 WITH requests AS (
   SELECT query_id, {_FIRST} AS f, {_LAST} AS l FROM year_queries
@@ -100,8 +100,8 @@ def yearly_temperature_report(
     return report, refused
 
 
-# DuckDB SQL for the same result, over a DuckDB view observation_archive: yearly station
-# maxima of the years 2018 to 2018 (the default range of the range report).
+# DuckDB SQL for the same result, over a DuckDB view observation_archive: yearly station maxima of
+# the years 2018 to 2018 (the default range of the range report).
 YEARLY_MAX_IN_2018_SQL = f"""
 SELECT year, usaf, max(t) AS max_temperature
 FROM (SELECT year, usaf, {_TEMPERATURE} AS t FROM observation_archive WHERE year BETWEEN 2018 AND 2018) p

@@ -18,8 +18,8 @@ from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
 from wxarchive.operators.validate import VALID_OBSERVATIONS_SQL, valid_observations
 
-# DuckDB SQL for the same result, over a DuckDB view station_lines: the maxima once every
-# line has streamed in.
+# DuckDB SQL for the same result, over a DuckDB view station_lines: the maxima once every line has
+# streamed in.
 YEARLY_MAX_OF_LINES_SQL = f"""
 SELECT year, usaf, max(t) AS max_temperature
 FROM (SELECT year, usaf, {duckdb_integer("temperature")} AS t FROM ({VALID_OBSERVATIONS_SQL}) v) p
