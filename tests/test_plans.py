@@ -38,10 +38,35 @@ def test_preview_is_a_top_k(spark, small_tables):
 
 def test_rank_does_not_shuffle_raw_readings_by_station(spark, small_tables):
     df = ranking.temperature_rank(tables.observation_archive(spark, small_tables))
-    text = _formatted(df)
-    # The only window runs over per-temperature counts, after an aggregate.
-    assert "Window" in text
-    assert "partial_count" in text
+    text = _plan(df)
+    # The window ran over per-temperature counts, materialized and counted
+    # first; the readings meet them in a broadcast join, not a window.
+    assert "Window" not in text
+    assert "BroadcastHashJoin" in text
+    assert "Exchange" not in text.split("BroadcastExchange")[0]
+
+
+def test_ingest_join_broadcasts_a_counted_request_table(spark, small_tables):
+    from wxarchive.plans import ingest
+
+    plan = ingest.plan_ingest(
+        tables.ingest_runs(spark, small_tables),
+        tables.station_files(spark, small_tables),
+        tables.station_lines(spark, small_tables),
+    )
+    text = _plan(plan.appended)
+    assert "BroadcastHashJoin" in text
+    assert "Exchange hashpartitioning" not in text
+
+
+def test_large_small_side_is_shuffled_not_broadcast(spark):
+    from wxarchive.operators.joins import sized_small_side
+
+    big = spark.range(10).withColumnRenamed("id", "k")
+    side = sized_small_side(spark.range(5).withColumnRenamed("id", "k"), max_rows=3)
+    assert "BroadcastHashJoin" not in _plan(big.join(side, "k"))
+    small = sized_small_side(spark.range(5).withColumnRenamed("id", "k"), max_rows=10)
+    assert "BroadcastHashJoin" in _plan(big.join(small, "k"))
 
 
 @pytest.mark.parametrize(

@@ -11,9 +11,9 @@ task.  Both operators here aggregate first and join the small result back:
 * the hottest observations are the rows whose reading equals the yearly
   maximum, found by joining on (year, usaf, maximum).
 
-The small side is picked for a broadcast by adaptive execution only when its
-measured size is under the broadcast threshold; otherwise the join shuffles
-and the skew-join rule splits hot partitions.
+The small side is computed once and counted: it is broadcast only when its
+row count is within a fixed bound; otherwise the join shuffles and the
+skew-join rule splits hot partitions.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.aggregates import yearly_max_temperature
+from wxarchive.operators.joins import sized_small_side
 from wxarchive.operators.readings import reading_value, temperature_readings
 from wxarchive.schema import STORED_COLUMNS
 
@@ -74,7 +75,7 @@ def temperature_rank(observations: DataFrame) -> DataFrame:
     ranks = per_value.select(
         *_KEYS, (F.coalesce(F.sum("n").over(hotter), F.lit(0)) + 1).cast("int").alias("rank")
     )
-    return readings.join(ranks, _KEYS).select(
+    return readings.join(sized_small_side(ranks), _KEYS).select(
         "year", "month", "day", "hour", "temperature", "wban", "usaf", "rank"
     )
 
@@ -90,6 +91,6 @@ def hottest_observations(observations: DataFrame) -> DataFrame:
     )
     return (
         observations.withColumn("_reading", reading_value("temperature"))
-        .join(maxima, ["year", "usaf", "_reading"])
+        .join(sized_small_side(maxima), ["year", "usaf", "_reading"])
         .select(*STORED_COLUMNS, F.lit(1).alias("rank"))
     )
