@@ -28,7 +28,7 @@ paths AS (
   FROM pairs
 )
 SELECT run_id, file_year, tokens[1] AS usaf, tokens[2] AS wban, file_path,
-       file_path IN (SELECT file_path FROM station_files) AS "exists"
+       coalesce(file_path IN (SELECT file_path FROM station_files), false) AS "exists"
 FROM paths
 """
 
