@@ -52,3 +52,29 @@ def test_time_patterns_equal_integer_rule_with_ranges(spark, texts):
         value = parse_integer_text(text)
         for name, (lo, hi) in ranges.items():
             assert row[name] == (value is not None and lo <= value <= hi), (name, text)
+
+
+BOUNDS = st.one_of(
+    st.integers(min_value=-(2**31) - 5, max_value=2**31 + 5).map(str),
+    st.sampled_from(["2018", "+2019", " 2018", "2018.0", "", "abc", "٢٠١٨", "-0", "0002018", "2018\n"]),
+)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(BOUNDS, BOUNDS), min_size=1, max_size=30))
+def test_year_query_verdicts_match_python(spark, pairs):
+    from wxarchive.operators.requests import validate_year_queries
+
+    rows = [(i, f, l) for i, (f, l) in enumerate(pairs)]
+    df = spark.createDataFrame(rows, "query_id bigint, first_year string, last_year string")
+    got = {r["query_id"]: tuple(r)[1:] for r in validate_year_queries(df).collect()}
+    for i, f, l in rows:
+        lo, hi = parse_integer_text(f), parse_integer_text(l)
+        if lo is None or hi is None:
+            want = (None, None, None, "not_integer")
+        elif lo > hi:
+            want = (None, None, None, "empty_range")
+        else:
+            span = hi - lo + 1
+            want = (lo, hi, span if span <= 2**31 - 1 else None, "ok")
+        assert got[i] == want, (f, l)
