@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +34,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="where to write the result")
     parser.add_argument("--format", default="parquet", choices=["parquet", "orc"])
     args = parser.parse_args(argv)
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(levelname)s %(message)s")
 
     spark = SparkSession.builder.appName(f"wxarchive-{args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.tables)
