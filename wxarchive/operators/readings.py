@@ -23,8 +23,7 @@ def reading_value(temperature: Column | str = "temperature") -> Column:
     The stored text is used as is (no second trim): '+5' reads as 5 and '-0'
     as 0, while '5.0', '', words and non-ASCII digits do not read.
     """
-    value = parse_integer(temperature)
-    return F.when(value != MISSING_VALUE, value)
+    return F.nullif(parse_integer(temperature), F.lit(MISSING_VALUE))
 
 
 def is_unreadable(temperature: Column | str = "temperature") -> Column:
