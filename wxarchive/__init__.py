@@ -7,6 +7,9 @@ over that archive (highest temperature per station, row counts, ranks, ...).
 
 Everything is expressed with DataFrame / SQL operators so that Catalyst can
 prune columns, push filters into scans and plan partial aggregations.
+
+Entry points: :mod:`wxarchive.plans.jobs` (one function per job, reading a
+folder of tables) and ``python -m wxarchive <job> <tables> <output>``.
 """
 
 from wxarchive.schema import (
