@@ -21,6 +21,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+# Python also splits at these, which Unicode does not count as white space.
+SEPARATORS = re.compile("[\x1c-\x1f]")
 # Characters of text encoded together; bounds the memory of a task.
 BATCH_CHARACTERS = 4_000_000
 
@@ -104,7 +106,7 @@ class Vocabulary:
             else:
                 # A final capital sigma gets the common small letter, as everywhere in a word.
                 lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += filter(None, WHITE_SPACE.split(lowered))
+                found += filter(None, WHITE_SPACE.split(lowered)) if SEPARATORS.search(lowered) else lowered.split()
         return found
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:

@@ -109,10 +109,7 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
-    judged = quality.judge_quality(docs).select("doc_id", "quality.*")
-    first = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return judged.select("doc_id", *first, "class_distance", "word_distance")
+    return quality.judge_quality(read_table(spark, folder, "documents"))
 
 
 def default_vocabulary() -> bpe.Vocabulary:

@@ -25,16 +25,20 @@ COMMON_WORDS = {
     "es": "de la que el en y los se del las un por con no una para",
 }
 
-# Character classes; every other character falls into one further class.
+# Characters that are counted by class.  Blanks and all others, mostly small
+# letters, fall into two further classes.
 CHARACTER_CLASSES = {
     "capital": r"\p{Lu}",
-    "digit": r"\p{Nd}",
-    "blank": rf"[{BLANK}]",
-    "sentence": r"[.,;:!?]",
-    "symbol": r"[^\p{L}\p{M}\p{Nd}\x20\x09-\x0D.,;:!?]",
+    "digit": "0-9",
+    "sentence": ".,;:!?",
+    "symbol": "#*$%&|<>",
 }
 
 
+# Clean prose stays below 0.25 and 0.28; texts of symbols or of bare tables lie above 0.31.
+MAX_CLASS_DISTANCE, MAX_WORD_DISTANCE = 0.3, 0.3
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, however often ``body`` names it."""
     return F.transform(F.array(value), body)[0]
@@ -47,27 +51,32 @@ def words_of(text: Column) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words inside a window of eight that occurs twice or more in the text.
 
-    Windows are hashed and sorted, so equal ones become neighbours; the
-    positions they cover are then added up without counting overlaps twice.
+    Where some window hashes are equal, they are sorted, so that equal ones
+    become neighbours; the positions they cover are then added up without
+    counting overlaps twice.
     """
+    none = F.lit(0).cast("long")
 
     def in_windows(w: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(1), F.size(w) - (WINDOW - 1)),
-            lambda i: F.struct(F.xxhash64(F.slice(w, i, WINDOW)).alias("hash"), i.alias("at")),
-        )
-        return _let(F.sort_array(windows), repeats)
+        starts = F.sequence(F.lit(0), F.size(w) - WINDOW)
+        hashes = F.transform(starts, lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW))))
+        return _let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), repeats(h)).otherwise(none))
+
+    def repeats(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))
+        return _let(placed, lambda s: _let(F.sort_array(again(s)), covered))
 
-    def repeats(s: Column) -> Column:
-        same = lambda x, i: F.get(s, i)["hash"].eqNullSafe(x["hash"])
-        again = F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1))
-        return _let(F.sort_array(F.transform(again, lambda x: x["at"])), covered)
+    def again(s: Column) -> Column:
+        def same(x: Column, i: Column) -> Column:
+            return F.get(s, i)["hash"].eqNullSafe(x["hash"])
+
+        return F.transform(F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["at"])
 
     def covered(at: Column) -> Column:
         fresh = F.transform(at, lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get(at, i + 1) - p, F.lit(WINDOW))))
-        return F.aggregate(fresh, F.lit(0).cast("long"), lambda total, n: total + n)
+        return F.aggregate(fresh, none, lambda total, n: total + n)
 
-    return _let(words, lambda w: F.when(F.size(w) > WINDOW, in_windows(w)).otherwise(F.lit(0).cast("long")))
+    return _let(words, lambda w: F.when(F.size(w) > WINDOW, in_windows(w)).otherwise(none))
 
 
 def repeated_lines(text: Column) -> Column:
@@ -76,12 +85,13 @@ def repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
-def class_histogram(text: Column) -> Column:
-    counts = [F.regexp_count(text, F.lit(p)) for p in CHARACTER_CLASSES.values()]
-    return _let(
-        F.array(*counts),
-        lambda x: F.concat(x, F.array(F.length(text) - F.aggregate(x, F.lit(0), lambda a, b: a + b))),
-    )
+def class_histogram(text: Column, word_chars: Column) -> Column:
+    """Characters of each class, then blanks, then all others."""
+    # One pass keeps the classed characters, which are few; the counts run over those.
+    classed = F.regexp_replace(text, f"[^{''.join(CHARACTER_CLASSES.values())}]+", "")
+    counts = _let(classed, lambda c: F.array(*(F.regexp_count(c, F.lit(f"[{k}]")) for k in CHARACTER_CLASSES.values())))
+    total = lambda x: F.aggregate(x, F.lit(0), lambda a, b: a + b)
+    return _let(counts, lambda x: F.concat(x, F.array(F.length(text) - word_chars, word_chars - total(x))))
 
 
 def _word_list(lang: Column) -> Column:
@@ -91,13 +101,14 @@ def _word_list(lang: Column) -> Column:
 
 
 def common_word_histogram(words: Column, lang: Column) -> Column:
-    """How often each common word of the document's language occurs; null for other languages."""
+    """How often each common word of the document's language occurs, then all other words.
+
+    Null for languages without a word list.
+    """
     listed = sorted({w for words in COMMON_WORDS.values() for w in words.split()})
-    lowered = F.transform(words, lambda w: F.lower(w))
-    found = F.filter(lowered, lambda w: w.isin(listed))
-    return _let(
-        found, lambda f: F.transform(_word_list(lang), lambda c: F.size(F.filter(f, lambda w: w == c)))
-    )
+    found = F.filter(words, lambda w: w.isin(listed))
+    counts = _let(found, lambda f: F.transform(_word_list(lang), lambda c: F.size(F.filter(f, lambda w: w == c))))
+    return _let(counts, lambda x: F.concat(x, F.array(F.size(words) - F.aggregate(x, F.lit(0), lambda a, b: a + b))))
 
 
 def _total(histogram: Column) -> Column:
@@ -119,81 +130,77 @@ def divergence(histogram: Column, reference: Column) -> Column:
     return F.when((_total(histogram) > 0) & (_total(reference) > 0), distance)
 
 
-def _language_references(measured: DataFrame) -> dict[str | None, dict[str, list[int]]]:
-    """Summed histograms of all documents by language with a word list, and of all others under null."""
-    known = F.when(F.col("lang").isin(*COMMON_WORDS), F.col("lang"))
-    n_classes, n_words = len(CHARACTER_CLASSES) + 1, len(next(iter(COMMON_WORDS.values())).split())
-    sums = [F.sum(F.col("classes")[i]).alias(f"c{i}") for i in range(n_classes)]
-    sums += [F.sum(F.col("common")[i]).alias(f"w{i}") for i in range(n_words)]
-    # At most one row for each language that has a word list, and one more.
-    rows = measured.groupBy(known.alias("lang")).agg(*sums).collect()
-    return {
-        r["lang"]: {
-            "classes": [r[f"c{i}"] or 0 for i in range(n_classes)],
-            "common": [r[f"w{i}"] or 0 for i in range(n_words)],
-        }
-        for r in rows
-    }
+def _references(measured: DataFrame) -> DataFrame:
+    """Summed histograms of all documents, by language with a word list and for all others together."""
+    n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values())).split()) + 1
+    return measured.groupBy("known").agg(
+        F.array(*(F.sum(F.col("classes")[i]).cast("double") for i in range(n_classes))).alias("all_classes"),
+        F.array(*(F.sum(F.col("common")[i]).cast("double") for i in range(n_words))).alias("all_common"),
+    )
 
 
 def judge_quality(
     docs: DataFrame,
+    doc_id: str = "doc_id",
     text: str = "text",
     lang: str = "lang",
-    into: str = "quality",
     min_words: int = 20,
     max_repeated_percent: int = 30,
-    min_characters: int = 200,
-    min_common_words: int = 40,
-    max_class_distance: float = 0.3,
-    max_word_distance: float = 0.6,
+    min_characters: int = 400,
+    min_compared_words: int = 80,
+    max_class_distance: float = MAX_CLASS_DISTANCE,
+    max_word_distance: float = MAX_WORD_DISTANCE,
 ) -> DataFrame:
-    """Every row of ``docs`` with a struct column ``into`` of measures and verdicts.
-
-    Fields: n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, class_distance, word_distance, kept.  A null text counts as
-    empty and fails for having too few words.  A null or unlisted language is
-    compared with the character classes of all such documents and has no word
-    distance.  The references sum over all documents, so the verdict does not
-    depend on their order.  A column already named ``into`` is replaced.
+    """One row per document: its id, measures and verdicts.
+
+    Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, kept, class_distance, word_distance.  A null
+    text counts as empty and fails for having too few words.  Documents of a
+    null or unlisted language are compared with the character classes of all
+    such documents and have no word distance.  The references sum over all
+    documents, so the verdicts do not depend on their order.  Repeated rows
+    stay repeated, and other columns of ``docs`` are not looked at.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    language = F.col(lang)
-    measured = docs.select(
-        language.alias("lang"),
-        class_histogram(body).alias("classes"),
-        common_word_histogram(words_of(body), language).alias("common"),
-    )
-    references = _language_references(measured)
+    body, language = F.coalesce(F.col(text), F.lit("")), F.col(lang)
 
-    def reference(name: str) -> Column:
-        arrays = {k: F.array(*[F.lit(float(x)) for x in v[name]]) for k, v in references.items()}
-        chosen = [F.when(language == k, a) for k, a in arrays.items() if k is not None]
-        return F.coalesce(*chosen, arrays.get(None, F.lit(None).cast("array<double>")))
+    def measures(words: Column) -> Column:
+        return _let(F.length(F.array_join(words, "")), lambda n: with_length(words, n))
 
-    def verdict(words: Column) -> Column:
-        classes = _let(class_histogram(body), lambda h: F.when(_total(h) >= min_characters, h))
-        common = _let(common_word_histogram(words, language), lambda h: F.when(_total(h) >= min_common_words, h))
+    def with_length(words: Column, word_chars: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-            F.regexp_count(body, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
+            word_chars.cast("long").alias("word_chars"),
             repeated_lines(body).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            _let(classes, lambda h: divergence(h, reference("classes"))).alias("class_distance"),
-            _let(common, lambda h: divergence(h, reference("common"))).alias("word_distance"),
+            class_histogram(body, word_chars).alias("classes"),
+            common_word_histogram(words, language).alias("common"),
         )
 
-    def judged(m: Column) -> Column:
-        failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_percent * m["n_words"])
-        strange = (m["class_distance"] > max_class_distance) | (m["word_distance"] > max_word_distance)
-        fields = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-        return F.struct(
-            *[m[f].alias(f) for f in fields],
-            failed.alias("base_failed"),
-            m["class_distance"].alias("class_distance"),
-            m["word_distance"].alias("word_distance"),
-            (~failed & ~F.coalesce(strange, F.lit(False))).alias("kept"),
-        )
+    # The texts are read once; their measures are small.
+    known = F.coalesce(F.when(language.isin(*COMMON_WORDS), language), F.lit(""))
+    measured = (
+        docs.select(F.col(doc_id).alias("doc_id"), known.alias("known"), _let(words_of(body), measures).alias("m"))
+        .select("doc_id", "known", "m.*")
+        .checkpoint()
+    )
 
-    return docs.withColumn(into, _let(_let(words_of(body), verdict), judged))
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
+    strange = (F.col("class_distance") > max_class_distance) | (F.col("word_distance") > max_word_distance)
+    by_class = F.when(_total(F.col("classes")) >= min_characters, divergence(F.col("classes"), F.col("all_classes")))
+    by_word = F.when(_total(F.col("common")) >= min_compared_words, divergence(F.col("common"), F.col("all_common")))
+    # One row for each language with a word list, and one more.
+    compared = measured.join(F.broadcast(_references(measured)), "known").select(
+        "*", by_class.alias("class_distance"), by_word.alias("word_distance")
+    )
+    return compared.select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        F.col("classes")[list(CHARACTER_CLASSES).index("symbol")].cast("long").alias("n_symbols"),
+        "n_dup_lines",
+        "n_repeat_words",
+        failed.alias("base_failed"),
+        (~failed & ~F.coalesce(strange, F.lit(False))).alias("kept"),
+        "class_distance",
+        "word_distance",
+    )
