@@ -27,7 +27,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}")
-ARMOURED = re.compile(r"-----BEGIN [A-Z ]*+PRIVATE KEY-----([A-Za-z0-9+/=\s]*+)-----END [A-Z ]*+PRIVATE KEY-----")
+ARMOURED = re.compile(r"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----([A-Za-z0-9+/=\s]*+)-----END (?:[A-Z]++ )*?PRIVATE KEY-----")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.([A-Za-z0-9_-]*+)")
 
 # Tags of the binary key encoding.

@@ -198,8 +198,9 @@ def _locate(keys: DataFrame, root: str) -> DataFrame:
             blocks = directory.to_table(filter=near).to_pandas().sort_values(["first_key", "last_key"], ignore_index=True)
             first, last = blocks["first_key"].tolist(), blocks["last_key"].tolist()
             hits = [(i, k) for k in wanted for i in range(bisect_left(last, k), bisect_right(first, k))]
-            found = blocks.loc[[i for i, _ in hits], ["file", "offset", "length"]]
-            yield found.assign(key=[k for _, k in hits])
+            if hits:
+                found = blocks.loc[[i for i, _ in hits], ["file", "offset", "length"]]
+                yield found.assign(key=[k for _, k in hits])
 
     located = keys.repartitionByRange("key").mapInPandas(search, f"{LOCATION}, key string")
     # A block has a fixed number of lines, so at most as many keys meet here.
