@@ -203,8 +203,10 @@ def _locate(keys: DataFrame, root: str) -> DataFrame:
                 yield found.assign(key=[k for _, k in hits])
 
     located = keys.repartitionByRange("key").mapInPandas(search, f"{LOCATION}, key string")
+    # Each row stands for thousands of reads, so few bytes must not end up in few tasks.
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # A block has a fixed number of lines, so at most as many keys meet here.
-    return located.groupBy("file", "offset", "length").agg(F.collect_set("key").alias("keys"))
+    return located.repartition(tasks, "file", "offset", "length").groupBy("file", "offset", "length").agg(F.collect_set("key").alias("keys"))
 
 
 def read_captures(keys: DataFrame, root: str, with_payload: bool = False) -> DataFrame:
