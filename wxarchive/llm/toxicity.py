@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -74,11 +75,13 @@ def _count_marks(sample: DataFrame, categories: list[str]) -> DataFrame:
 
 def _telling_marks(counts: DataFrame, totals: list[int], documents: int, keep: int) -> dict[str, int]:
     """The ``keep`` marks of each category whose count is farthest above or below the expected one."""
-    chosen: set[str] = set()
+    best = []
     for i, total in enumerate(totals):
         expected = F.col("n") * total / documents
         surprise = F.abs(F.col(f"n{i}") - expected) / F.sqrt(expected + 1)
-        chosen.update(r["mark"] for r in counts.orderBy(surprise.desc(), "mark").limit(keep).select("mark").collect())
+        best.append(counts.orderBy(surprise.desc(), "mark").limit(keep).select("mark"))
+    # As one query, so that the counts are made once.
+    chosen = {r["mark"] for r in reduce(DataFrame.union, best).collect()}
     return {mark: i for i, mark in enumerate(sorted(chosen))}
 
 
@@ -99,38 +102,48 @@ def _bounded(seen: dict[str, tuple[int, ...]]) -> dict[str, tuple[int, ...]]:
 
 
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
 
 
-def _fit(x: np.ndarray, y: np.ndarray, decay: float = 1.0) -> np.ndarray:
-    """Logistic regression by Newton steps; the last column is the constant and is not held back."""
+def _fit(x: np.ndarray, y: np.ndarray, used: np.ndarray, decay: float = 1.0) -> np.ndarray:
+    """Logistic regression on the rows ``used``, by Newton steps; the constant in the last column is not held back.
+
+    Rows are taken in blocks, so only ``x`` itself grows with the sample.
+    """
     weights = np.zeros(x.shape[1])
     held = np.full(x.shape[1], decay)
     held[-1] = 1e-6
+    rows = np.flatnonzero(used)
     for _ in range(12):
-        p = _probability(x, weights)
-        slope = x.T @ (y - p) - held * weights
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(held + 1e-9)
+        slope, curve = -held * weights, np.diag(held + 1e-9)
+        for at in range(0, len(rows), 2_000):
+            some = x[rows[at : at + 2_000]].astype(float)
+            p = _probability(some, weights)
+            slope += some.T @ (y[rows[at : at + 2_000]] - p)
+            curve += (some * (p * (1 - p))[:, None]).T @ some
         step = np.linalg.solve(curve, slope)
         weights += step
-        if np.abs(step).max() < 1e-4:
+        if np.abs(step).max() < 1e-3:
             break
     return weights
 
 
-def _fit_chain(present: np.ndarray, labels: np.ndarray, fold: np.ndarray, categories: list[str]) -> list[Model]:
-    ones = np.ones((len(present), 1))
-    earlier = np.zeros((len(present), 0))
+def _fit_chain(x: np.ndarray, labels: np.ndarray, fold: np.ndarray, categories: list[str]) -> list[Model]:
+    """``x`` has a column for each mark, an empty one for each category but the last, and the constant."""
+    n_marks = x.shape[1] - len(categories)
     models = []
     for i, category in enumerate(categories):
-        x, y = np.hstack([present, earlier, ones]), labels[:, i]
-        models.append(Model(category, _fit(x, y)))
-        unseen = np.full(len(y), y.mean())
-        for k in range(FOLDS):
-            out = fold == k
-            if out.any() and not out.all():
-                unseen[out] = _probability(x[out], _fit(x[~out], y[~out]))
-        earlier = np.hstack([earlier, unseen[:, None]])
+        columns = [*range(n_marks + i), x.shape[1] - 1]
+        seen = x if i == len(categories) - 1 else x[:, columns]
+        y = labels[:, i]
+        models.append(Model(category, _fit(seen, y, np.ones(len(y), bool))))
+        if i < len(categories) - 1:
+            unseen = np.full(len(y), y.mean())
+            for k in range(FOLDS):
+                out = fold == k
+                if out.any() and not out.all():
+                    unseen[out] = _probability(seen[out], _fit(seen, y, ~out))
+            x[:, n_marks + i] = unseen
     return models
 
 
@@ -170,10 +183,11 @@ def train_toxicity(
     # Bounded: ``max_documents`` rows of a few small numbers.
     rows = sample.select("fold", *categories, present_marks("text").alias("present")).toPandas()
     rows = rows.iloc[np.lexsort([rows["present"].map(str), *(rows[c] for c in categories), rows["fold"]])]
-    present = np.zeros((len(rows), len(index)))
+    x = np.zeros((len(rows), len(index) + len(categories)), np.float32)
+    x[:, -1] = 1
     for i, marks_here in enumerate(rows["present"]):
-        present[i, marks_here] = 1
-    fitted = _fit_chain(present, rows[categories].to_numpy(float), rows["fold"].to_numpy(), categories)
+        x[i, marks_here] = 1
+    fitted = _fit_chain(x, rows[categories].to_numpy(float), rows["fold"].to_numpy(), categories)
     return ToxicityChain(index, fitted)
 
 
