@@ -24,7 +24,7 @@ WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 # Python also splits at these, which Unicode does not count as white space.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Characters of text encoded together; bounds the memory of a task.
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 1_000_000
 
 
 def _byte_symbols() -> list[str]:

@@ -28,6 +28,9 @@ MAX_TRAINING_DOCUMENTS = 20_000
 # Marks kept for each category.
 MARKS = 400
 FOLDS = 3
+# Words whose marks a task remembers, and documents whose marks it counts at once; both bound its memory.
+REMEMBERED_WORDS = 50_000
+COUNTED_DOCUMENTS = 500
 
 WORD = re.compile(r"[^\W\d_]+")
 PREFIXES = (3, 4, 5, 6)
@@ -58,7 +61,7 @@ def _count_marks(sample: DataFrame, categories: list[str]) -> DataFrame:
     columns = ["mark", "n", *(f"n{i}" for i in range(len(categories)))]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in (f.iloc[at : at + COUNTED_DOCUMENTS] for f in frames for at in range(0, len(f), COUNTED_DOCUMENTS)):
             everywhere, inside = Counter(), [Counter() for _ in categories]
             for text, *labels in frame[["text", *categories]].itertuples(index=False, name=None):
                 marks = {m for w in _words(text) for m in _marks_of(w)}
@@ -87,6 +90,8 @@ def _telling_marks(counts: DataFrame, totals: list[int], documents: int, keep: i
 
 def _present_marks(text: str | None, marks: dict[str, int], seen: dict[str, tuple[int, ...]]) -> list[int]:
     """Which marks a text holds; ``seen`` remembers the marks of words between texts."""
+    if len(seen) > REMEMBERED_WORDS:
+        seen.clear()
     present: set[int] = set()
     for word in _words(text):
         hits = seen.get(word)
@@ -97,10 +102,6 @@ def _present_marks(text: str | None, marks: dict[str, int], seen: dict[str, tupl
     return sorted(present)
 
 
-def _bounded(seen: dict[str, tuple[int, ...]]) -> dict[str, tuple[int, ...]]:
-    return {} if len(seen) > 500_000 else seen
-
-
 def _probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights.astype(x.dtype), -30, 30)))
 
@@ -203,7 +204,6 @@ def toxicity(text: Column, chain: ToxicityChain) -> Column:
         seen: dict[str, tuple[int, ...]] = {}
         n = len(chain.marks)
         for texts in batches:
-            seen = _bounded(seen)
             present = [_present_marks(t, chain.marks, seen) for t in texts]
             found: dict[str, np.ndarray] = {}
             for model in chain.models:
