@@ -183,9 +183,9 @@ def archive_bucketed_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Strict ingest into a new archive root; returns the appended rows."""
+    """Strict ingest into a new archive root; returns the rows it then holds."""
     root = workspace.fresh_dir(spark, "strict-archive")
-    plan = ingest.ingest_station_files(
+    ingest.ingest_station_files(
         spark,
         tables.ingest_runs(spark, folder),
         tables.station_files(spark, folder),
@@ -193,7 +193,7 @@ def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
         root,
         strict=True,
     )
-    return plan.appended
+    return archive.read_archive(spark, root)
 
 
 def _lines_source(folder: str) -> str:

@@ -12,6 +12,7 @@ from wxarchive.operators.aggregates import yearly_max_temperature
 from wxarchive.operators.requests import check_year_range, validate_year_queries
 from wxarchive.plans.ingest import INGESTED_OBSERVATIONS_SQL, IngestPlan, ingest_station_files
 from wxarchive.sources.archive import read_archive, read_archive_years, scan_year_range
+from wxarchive.workspace import keep_report
 
 log = logging.getLogger(__name__)
 
@@ -130,11 +131,10 @@ def yearly_max_in_range_of_archive(
 
 
 def report_refused(refused: DataFrame) -> int:
-    """Log refused requests (count and a few examples with their reason)."""
-    count = refused.count()
+    """Store all refused requests with their reason, and log where the list is."""
+    count, path = keep_report(refused, "refused-requests")
     if count:
-        examples = [f"{r['query_id']}:{r['status']}" for r in refused.limit(10).collect()]
-        log.warning("%d year-range requests were refused, e.g. %s", count, examples)
+        log.warning("%d year-range requests were refused; they are listed with their reason in %s", count, path)
     return count
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -29,3 +29,17 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder under the shared root for one job run."""
     return f"{shared_root(spark)}/wxarchive/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def keep_report(report: DataFrame, label: str) -> tuple[int, str]:
+    """Store every row of a report in a fresh folder; returns its row count and the folder."""
+    spark = report.sparkSession
+    path = fresh_dir(spark, label)
+    report.write.parquet(path)
+    return spark.read.parquet(path).count(), path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the file system that its path names."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
