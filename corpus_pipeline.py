@@ -15,8 +15,17 @@ from wxarchive.llm import bpe, jobs, mixing, pii, simhash, toxicity
 from wxarchive.sources.tables import read_table
 
 
+# Documents sent to a Python worker at once; whole texts are long, so Spark's usual 10,000 take much memory.
+DOCUMENTS_PER_BATCH = 1_000
+
+
+def _send_small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifiers, trained on the table ``labels``, do not reject."""
+    _send_small_batches(spark)
     chain = jobs.toxicity_chain(spark, sf_dir, docs)
     judged = docs.withColumn("_toxicity", toxicity.toxicity(F.col("text"), chain))
     return judged.where(F.col("_toxicity.toxic") < jobs.TOXIC_FROM).drop("_toxicity")
@@ -24,6 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near copies, the document with the smallest id."""
+    _send_small_batches(spark)
     groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
@@ -31,6 +41,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with addresses, numbers and dates that point to a person replaced by their kind."""
+    _send_small_batches(spark)
     found = pii.find_personal_data(F.col("text"), jobs.personal_data_tagger())
     masked = docs.withColumn("text", pii.mask_spans(F.col("text"), found))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
@@ -44,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with the token ids of their texts."""
+    _send_small_batches(spark)
     return docs.withColumn("token_ids", bpe.encode_texts(F.col("text"), jobs.default_vocabulary()))
 
 
