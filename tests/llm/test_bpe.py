@@ -15,7 +15,7 @@ ODD = [
     None, "", " \n", "aaaa aaaaaaa", "It's we'LL they'd 'sss", "x1234 5,6...7!!", "ΑΣ ΑΣΑ ΟΔΟΣ", "İstanbul STRASSE ß", "é é É",
     "<|startoftext|>Hi<|endoftext|>there<|endoftext|>", "<|STARTOFTEXT|> <|start", "a\x1cb\x1f c\x85d e f​g﻿", "日本語テキスト 한국어",
     "\U0001f600\U0001f468‍\U0001f469", "x" * 5000, "\x00\x01\x7f", "ab" * 700 + "!" * 900,
-]
+]
 
 
 @pytest.fixture(scope="module")

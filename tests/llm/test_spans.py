@@ -42,9 +42,9 @@ def plain_secrets(text):
 
 
 PIECES = ["a", "b.c", "@", ".", "x-1", "_", "%", "+1", " ", "(", ")", "-", "4", "12", "255", "256", "0007", ".1.2.3", "4111 1111 1111 1111",
-          "4111-1111-1111-1111", "378282246310005", "+49 30 1234567", "\n", "é", "\U0001f600", "٣", "1111111111111111111111"]
+          "4111-1111-1111-1111", "378282246310005", "+49 30 1234567", "\n", "é", "\U0001f600", "٣", "1111111111111111111111"]
 SECRET_PIECES = ["password", "PassWd", "ſecret", "toKen", "token", "api_key", "APIKEY", "'", '"', " ", ":", "=", "abc", "x9_/+.", "AKIA", "ABCDEFGH12345678",
-                 "0123456789abcdef", "deadbeef", "\n", "é", "\U0001f600", "G"]
+                 "0123456789abcdef", "deadbeef", "\n", "é", "\U0001f600", "G"]
 
 
 @settings(max_examples=1500, deadline=None)
