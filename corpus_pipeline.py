@@ -15,12 +15,15 @@ from wxarchive.llm import bpe, jobs, mixing, pii, simhash, toxicity
 from wxarchive.sources.tables import read_table
 
 
-# Documents sent to a Python worker at once; whole texts are long, so Spark's usual 10,000 take much memory.
+# Documents sent to a Python worker at once, and their bytes: whole texts are long, so Spark's usual
+# 10,000 rows take much memory.
 DOCUMENTS_PER_BATCH = 1_000
+BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def _send_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_PER_BATCH)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
