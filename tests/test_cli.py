@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 import pytest
 
 from wxarchive.__main__ import job_names, main
@@ -9,7 +12,7 @@ from wxarchive.__main__ import job_names, main
 
 def test_every_job_is_offered():
     names = job_names()
-    assert "yearly_max_temperature" in names and "ingest_station_files" not in names
+    assert "yearly_max_temperature" in names and "ingest_station_files" in names
     assert all(not n.startswith("_") for n in names)
 
 
@@ -21,3 +24,30 @@ def test_job_result_is_written_once(spark, small_tables, tmp_dir):
     assert written.count() > 0
     with pytest.raises(Exception):
         main(["yearly_max_temperature", small_tables, out])
+
+
+def test_text_files_to_archive_to_maxima(spark, tmp_dir):
+    # Made-up lines of two stations; the second requested file of 2017 does not exist.
+    line = "2018 01 02 03 {:>5}" + " -9999" * 7
+    os.makedirs(f"{tmp_dir}/raw/2018")
+    for station, temperatures in {"010010-99999": [90, 100], "010014-99999": [-5]}.items():
+        with open(f"{tmp_dir}/raw/2018/{station}-2018", "w") as file:
+            file.writelines(line.format(t) + "\n" for t in temperatures)
+    runs = [(1, datetime(2024, 1, 1), [2018], ["010010-99999", "010014-99999"]), (2, datetime(2024, 1, 2), [2017], ["010010-99999"])]
+    schema = "run_id long, started_at timestamp, years array<int>, stations array<string>"
+    spark.createDataFrame(runs, schema).write.parquet(f"{tmp_dir}/tables/ingest_runs.parquet")
+    main(["ingest_station_files", f"{tmp_dir}/tables", f"{tmp_dir}/loaded", "--raw", f"{tmp_dir}/raw", "--archive", f"{tmp_dir}/archive"])
+    loaded = spark.read.parquet(f"{tmp_dir}/loaded")
+    assert {(r["file_path"], r["status"]) for r in loaded.collect()} == {
+        ("2018/010010-99999-2018", "loaded"),
+        ("2018/010014-99999-2018", "loaded"),
+        ("2017/010010-99999-2017", "missing"),
+    }
+    main(["yearly_max_of_archive", f"{tmp_dir}/archive", f"{tmp_dir}/maxima", "--years", "2016", "2018"])
+    maxima = spark.read.parquet(f"{tmp_dir}/maxima").collect()
+    assert {tuple(r) for r in maxima} == {(2018, "010010", 100), (2018, "010014", -5)}
+
+
+def test_option_that_a_job_lacks_is_refused():
+    with pytest.raises(SystemExit):
+        main(["yearly_max_temperature", "tables", "out", "--raw", "raw"])

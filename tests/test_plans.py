@@ -99,5 +99,17 @@ def test_decode_runs_in_one_codegen_stage(spark, small_tables):
 
 def test_strict_maxima_aggregate_before_window(spark, small_tables):
     maxima, _ = aggregates.strict_yearly_max_temperature(tables.observation_archive(spark, small_tables))
-    text = _formatted(maxima)
-    assert text.index("partial_max") > text.index("Window")
+    text = _plan(maxima)
+    # The window runs over the kept aggregate, and the archive is not scanned again for it.
+    assert "Window" in text and "Scan ExistingRDD[year" in text and "unreadable" in text
+    assert "FileScan" not in text
+
+
+def test_hottest_rows_are_limited_before_the_shuffle(spark, small_tables):
+    text = _plan(jobs.hottest_observations(spark, small_tables))
+    before_shuffle = text[text.index("Exchange hashpartitioning") :]
+    assert "WindowGroupLimit" in before_shuffle and text.count("Exchange") == 1
+
+
+def test_repeated_hours_need_one_shuffle(spark, small_tables):
+    assert _plan(jobs.repeated_observations(spark, small_tables)).count("Exchange") == 1

@@ -82,14 +82,15 @@ def strict_yearly_max_temperature(observations: DataFrame) -> tuple[DataFrame, D
     """Yearly maxima where a year holding an unreadable temperature fails whole.
 
     Returns ``(maxima, failed_years)``.  One scan feeds a per-station-year
-    aggregate carrying both the maximum and the count of unreadable texts; the
+    aggregate carrying both the maximum and the count of unreadable texts, kept
+    in the shared checkpoint folder so that both results read it; the
     year verdict is then a window over those few aggregated rows (one per
     station-year), never over raw observations.
     """
     per_station = observations.groupBy("year", "usaf").agg(
         F.max(reading_value("temperature")).alias("max_temperature"),
         F.count_if(is_unreadable("temperature")).alias("unreadable"),
-    )
+    ).checkpoint()
     judged = per_station.withColumn(
         "year_unreadable", F.sum("unreadable").over(Window.partitionBy("year"))
     )

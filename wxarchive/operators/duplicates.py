@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxarchive.operators.joins import sized_small_side
 from wxarchive.schema import STORED_COLUMNS
 
 STATION_HOUR = ["usaf", "wban", "year", "month", "day", "hour"]
@@ -30,23 +29,15 @@ def repeated_observations(observations: DataFrame) -> DataFrame:
     """(usaf, wban, year, month, day, hour) groups holding more than one row.
 
     copies counts the rows, variants the distinct rows over all 14 columns.
-    Copies come from a partial aggregate over the six key columns only.  Just
-    the station hours held more than once (counted, then broadcast when few)
-    select the rows whose variants are counted, so the full-width rows of
-    the archive are not shuffled.  Keys are matched null-safely, as grouping
-    matches them.
+    The rows are shuffled once, by station hour; equal rows and then station
+    hours are counted within the partitions that this gives.
     """
-    copies = (
-        observations.groupBy(*STATION_HOUR)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    repeated = sized_small_side(copies.select(*[F.col(c).alias(f"_{c}") for c in STATION_HOUR], "copies"))
-    on = [observations[c].eqNullSafe(repeated[f"_{c}"]) for c in STATION_HOUR]
-    candidates = observations.join(repeated, on).select(*STORED_COLUMNS, "copies")
     return (
-        candidates.distinct()
-        .groupBy(*STATION_HOUR, "copies")
-        .agg(F.count(F.lit(1)).alias("variants"))
-        .select(*STATION_HOUR, "copies", "variants")
+        observations.select(*STORED_COLUMNS)
+        .repartition(*STATION_HOUR)
+        .groupBy(*STORED_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*STATION_HOUR)
+        .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("variants"))
+        .where(F.col("copies") > 1)
     )

@@ -1,19 +1,16 @@
 """Per station-year ranking of temperature readings.
 
-A window partitioned by (year, usaf) would sort every reading of a station-year
-in one task, so a station holding a large share of the archive would pin one
-task.  Both operators here aggregate first and join the small result back:
+A window over all readings of a station-year would sort them in one task, so a
+station holding a large share of the archive would pin that task.  Therefore:
 
 * rank = 1 + number of readings of the same year and usaf with a strictly
   higher temperature.  Readings are pre-aggregated to (year, usaf,
   temperature, n) with a partial aggregate, the running count runs over those
-  few distinct temperatures, and the ranks join back on all three keys.
-* the hottest observations are the rows whose reading equals the yearly
-  maximum, found by joining on (year, usaf, maximum).
-
-The small side is computed once and counted: it is broadcast only when its
-row count is within a fixed bound; otherwise the join shuffles and the
-skew-join rule splits hot partitions.
+  few distinct temperatures, and the ranks join back on all three keys.  The
+  ranks are counted first and broadcast only within a fixed bound; otherwise
+  the join shuffles and the skew-join rule splits hot partitions.
+* the hottest observations are the rows of rank 1.  Spark applies that limit in
+  every task before the shuffle, so only each task's own hottest rows move.
 """
 
 from __future__ import annotations
@@ -22,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxarchive.functions.text import duckdb_integer
-from wxarchive.operators.aggregates import yearly_max_temperature
 from wxarchive.operators.joins import sized_small_side
 from wxarchive.operators.readings import reading_value, temperature_readings
 from wxarchive.schema import STORED_COLUMNS
@@ -86,11 +82,11 @@ def hottest_observations(observations: DataFrame) -> DataFrame:
     Output: the 14 stored columns (temperature as stored text) and rank = 1.
     Rows with missing or unreadable temperatures never match.
     """
-    maxima = yearly_max_temperature(observations).withColumnRenamed(
-        "max_temperature", "_reading"
-    )
+    hottest_first = Window.partitionBy("year", "usaf").orderBy(F.desc("_reading"))
     return (
         observations.withColumn("_reading", reading_value("temperature"))
-        .join(sized_small_side(maxima), ["year", "usaf", "_reading"])
-        .select(*STORED_COLUMNS, F.lit(1).alias("rank"))
+        .where(F.col("_reading").isNotNull())
+        .withColumn("rank", F.rank().over(hottest_first))
+        .where(F.col("rank") == 1)
+        .select(*STORED_COLUMNS, "rank")
     )

@@ -1,8 +1,9 @@
 """Job entry points: each takes a session and the folder holding the input
 tables (``<folder>/<name>.parquet``) and returns the job's result DataFrame.
 
-Jobs that write place their output in a fresh folder under the cluster's
-shared checkpoint folder (``spark.checkpoint.dir``).
+Jobs that write place their output in a folder under the cluster's shared
+checkpoint folder (``spark.checkpoint.dir``): a fresh one, or for restartable
+jobs the one that belongs to their inputs.
 """
 
 from __future__ import annotations
@@ -12,9 +13,19 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from wxarchive import workspace
-from wxarchive.operators import aggregates, audit, decode, duplicates, ranking, readings, requests, validate
+from wxarchive.operators import (
+    aggregates,
+    audit,
+    decode,
+    duplicates,
+    ranking,
+    readings,
+    requests,
+    station_years,
+    validate,
+)
 from wxarchive.plans import ingest, report, sql_views
-from wxarchive.sources import archive, tables
+from wxarchive.sources import archive, raw_files, tables
 from wxarchive.streaming import archive_stream, max_temperature, sources
 
 
@@ -76,6 +87,16 @@ def repeated_observations(spark: SparkSession, folder: str) -> DataFrame:
     return duplicates.repeated_observations(tables.observation_archive(spark, folder))
 
 
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours each station observed in a year against the hours of that year."""
+    return station_years.station_year_coverage(tables.observation_archive(spark, folder))
+
+
+def yearly_extremes_with_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's highest and lowest temperature of a year with every time it was read."""
+    return station_years.yearly_extremes_with_time(tables.observation_archive(spark, folder))
+
+
 def decode_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable raw line cut into its twelve trimmed fields and station ids."""
     return decode.decode_fixed_width(tables.station_lines(spark, folder))
@@ -196,13 +217,44 @@ def strict_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return archive.read_archive(spark, root)
 
 
+def ingest_station_files(
+    spark: SparkSession, folder: str, archive_root: str, raw_root: str | None = None
+) -> DataFrame:
+    """Append every requested file to the archive; returns what became of each file.
+
+    The requests are the table ``ingest_runs``.  Lines come from the text files
+    under ``raw_root``, or without one from the table ``station_lines``.
+    """
+    runs = tables.ingest_runs(spark, folder)
+    if raw_root:
+        files = raw_files.list_raw_files(spark, raw_root)
+        lines = ingest.read_requested_raw_lines(spark, runs, files, raw_root)
+    else:
+        files, lines = tables.station_files(spark, folder), tables.station_lines(spark, folder)
+    return ingest.ingest_station_files(spark, runs, files, lines, archive_root).audit
+
+
+def yearly_max_of_archive(spark: SparkSession, archive_root: str, first: str = "2018", last: str = "2018") -> DataFrame:
+    """Yearly station maxima for one checked year range of a stored archive."""
+    return report.yearly_max_in_range_of_archive(spark, archive_root, first, last)
+
+
 def _lines_source(folder: str) -> str:
     return sources.exact_glob(tables.table_path(folder, "station_lines"))
 
 
+def _progress_dir(spark: SparkSession, label: str, folder: str, names: list[str]) -> str:
+    return workspace.resumable_dir(spark, label, [tables.table_path(folder, n) for n in names])
+
+
 def resume_interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Restart-safe ingest of every request; returns the rows the archive holds."""
-    work = workspace.fresh_dir(spark, "resumable-ingest")
+    """Restart-safe ingest of every request; returns the rows the archive holds.
+
+    A call after a stopped one goes on where that one was, as long as the
+    input tables are the same.
+    """
+    work = _progress_dir(spark, "resumable-ingest", folder, ["ingest_runs", "station_files", "station_lines"])
+    ingest.report_missing(_manifest(spark, folder))
     query = archive_stream.resumable_ingest(
         tables.ingest_runs(spark, folder),
         tables.station_files(spark, folder),
@@ -215,8 +267,11 @@ def resume_interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_station_files_to_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream every station line into a new archive; returns the archive's rows."""
-    work = workspace.fresh_dir(spark, "stream-archive")
+    """Stream every station line into an archive of its own; returns the archive's rows.
+
+    A call after a stopped one goes on where that one was.
+    """
+    work = _progress_dir(spark, "stream-archive", folder, ["station_lines"])
     query = archive_stream.stream_lines_to_archive(
         sources.line_table_stream(spark, _lines_source(folder)),
         f"{work}/archive",
@@ -228,8 +283,11 @@ def stream_station_files_to_archive(spark: SparkSession, folder: str) -> DataFra
 
 
 def streaming_yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    """Live yearly maxima over streamed lines; returns the table once caught up."""
-    checkpoint = f"{workspace.fresh_dir(spark, 'stream-maxima')}/checkpoint"
+    """Live yearly maxima over streamed lines; returns the table once caught up.
+
+    A call after a stopped one goes on where that one was.
+    """
+    checkpoint = f"{_progress_dir(spark, 'stream-maxima', folder, ['station_lines'])}/checkpoint"
     query = max_temperature.start_yearly_max(
         sources.line_table_stream(spark, _lines_source(folder)), checkpoint, available_now=True
     )

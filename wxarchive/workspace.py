@@ -9,6 +9,7 @@ executor.  Nothing machine-local is used.
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +44,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on the file system that its path names."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def resumable_dir(spark: SparkSession, label: str, inputs: list[str]) -> str:
+    """The folder under the shared root where a job over these inputs keeps its progress.
+
+    The same for every call while the inputs keep their place, size, number of
+    files and, for single files, time of change; changed inputs start anew.
+    """
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    known = []
+    for location in inputs:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        fs = path.getFileSystem(hadoop)
+        status, content = fs.getFileStatus(path), fs.getContentSummary(path)
+        changed = status.getModificationTime() if status.isFile() else 0
+        known.append(f"{status.getPath().toString()} {changed} {content.getLength()} {content.getFileCount()}")
+    return f"{shared_root(spark)}/wxarchive/{label}-{sha256('\n'.join(known).encode()).hexdigest()[:16]}"
