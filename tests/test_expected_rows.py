@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import rows
-from wxarchive.operators import aggregates, duplicates, ranking, station_years
+from wxarchive.operators import aggregates, climate, duplicates, ranking, station_years
 from wxarchive.plans import jobs
 from wxarchive.schema import STORED_SCHEMA
 from wxarchive.sources import archive
@@ -70,6 +70,23 @@ def test_extremes_list_every_time_once(observations):
     ]
 
 
+def test_daily_summary_counts_equal_rows_once(observations):
+    assert rows(climate.daily_station_summary(observations)) == [
+        ("A", 2020, 2, 29, 1, 100, 100, 100.0, 1.0, 1, 1),
+        ("A", 2020, 3, 1, 3, 90, 100, 95.0, 1.0, 1, 3),
+        ("A", 2021, 2, 29, 1, 7, 7, 7.0, 1.0, 1, 1),
+        ("B", 2021, 4, 1, 1, None, None, None, 1.0, 1, 1),
+    ]
+
+
+def test_anomalies_compare_a_month_with_all_years(observations):
+    assert rows(climate.monthly_temperature_anomalies(observations)) == [
+        ("A", 2020, 2, 1, 100.0, 53.5, 2, 46.5),
+        ("A", 2020, 3, 2, 95.0, 95.0, 1, 0.0),
+        ("A", 2021, 2, 1, 7.0, 53.5, 2, -46.5),
+    ]
+
+
 def test_empty_station_id_survives_the_archive(spark, tmp_dir):
     empty = spark.createDataFrame([_observation(2020, 1, 1, 0, "5", "")], archive.empty_observations(spark).schema)
     assert rows(archive.write_archive(spark, empty, f"{tmp_dir}/archive")) == rows(empty)

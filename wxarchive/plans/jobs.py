@@ -16,6 +16,7 @@ from wxarchive import workspace
 from wxarchive.operators import (
     aggregates,
     audit,
+    climate,
     decode,
     duplicates,
     ranking,
@@ -97,6 +98,16 @@ def yearly_extremes_with_time(spark: SparkSession, folder: str) -> DataFrame:
     return station_years.yearly_extremes_with_time(tables.observation_archive(spark, folder))
 
 
+def daily_station_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive condensed to one row per station and day."""
+    return climate.daily_station_summary(tables.observation_archive(spark, folder))
+
+
+def monthly_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's mean temperature against the station's usual one in that calendar month."""
+    return climate.monthly_temperature_anomalies(tables.observation_archive(spark, folder))
+
+
 def decode_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable raw line cut into its twelve trimmed fields and station ids."""
     return decode.decode_fixed_width(tables.station_lines(spark, folder))
