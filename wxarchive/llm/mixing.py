@@ -22,7 +22,7 @@ from wxarchive.operators.joins import sized_small_side
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Bits of the 63-bit document hash that remain below each level of buckets.
-LEVELS = (51, 39, 0)
+LEVELS = (47, 0)
 # Documents longer than this many times their source's mean are budgeted first.
 LONG = 4
 
@@ -96,7 +96,7 @@ def _last_hash(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
 
 
 def _spend(sizes: DataFrame, budgets: DataFrame, max_copies: int) -> DataFrame:
-    """Per source (as ``of``): copies of each document, the last hash with one more, and the words taken."""
+    """Per source (as ``of``): copies of each document, and the last hash whose documents get one more."""
     totals = sizes.groupBy("source").agg(F.sum("size").alias("all"))
     budget = F.greatest(F.col("budget"), F.lit(0.0))
     copies = F.least(F.floor(budget / F.col("all")), F.lit(max_copies)).cast("long")
@@ -106,15 +106,18 @@ def _spend(sizes: DataFrame, budgets: DataFrame, max_copies: int) -> DataFrame:
         .withColumn("left", F.when(F.col("copies") < max_copies, F.col("budget") - F.col("copies") * F.col("all")).otherwise(0.0))
     )
     last = _last_hash(sizes, plan)
-    decided = sized_small_side(
+    return sized_small_side(
         plan.join(last, F.col("source").eqNullSafe(F.col("of")), "left").select(
             F.col("source").alias("of"), "copies", F.coalesce("last", F.lit(-1)).alias("last")
         )
     )
-    taken = sizes.join(decided, F.col("source").eqNullSafe(F.col("of"))).groupBy("of", "copies", "last").agg(
-        F.sum(F.col("size") * (F.col("copies") + (F.col("hash") <= F.col("last")).cast("long"))).alias("taken")
-    )
-    return taken.checkpoint()
+
+
+def _words_taken(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Per source (as ``s``), the words that a plan of :func:`_spend` takes."""
+    copies = F.col("copies") + (F.col("hash") <= F.col("last")).cast("long")
+    planned = sizes.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    return planned.groupBy(F.col("of").alias("s")).agg(F.sum(F.col("size") * copies).alias("taken"))
 
 
 def mix_sources(
@@ -149,8 +152,7 @@ def mix_sources(
         "of", (F.col("target") * F.col("long_size") / F.col("source_size")).alias("budget")
     )
     long_plan = _spend(long_part, long_budget, max_copies)
-    spent = long_plan.select(F.col("of").alias("s"), "taken")
-    usual_budget = targets.join(spent, F.col("of").eqNullSafe(F.col("s")), "left").select(
+    usual_budget = targets.join(_words_taken(long_part, long_plan), F.col("of").eqNullSafe(F.col("s")), "left").select(
         "of", (F.col("target") - F.coalesce("taken", F.lit(0))).alias("budget")
     )
     usual_plan = _spend(usual_part, usual_budget, max_copies)
