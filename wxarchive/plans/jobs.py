@@ -21,6 +21,7 @@ from wxarchive.operators import (
     duplicates,
     ranking,
     readings,
+    reconcile,
     requests,
     station_years,
     validate,
@@ -118,6 +119,11 @@ def valid_observations(spark: SparkSession, folder: str) -> DataFrame:
     return validate.valid_observations(tables.station_lines(spark, folder))
 
 
+def reconcile_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours of each station and year that the archive lacks, has without a source, or holds differently."""
+    return reconcile.reconcile_archive(valid_observations(spark, folder), tables.observation_archive(spark, folder))
+
+
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines that are dropped, with the first reason."""
     return validate.rejected_lines(tables.station_lines(spark, folder))
