@@ -2,12 +2,11 @@
 
 Sequences hold one list of feature names per position.  Training follows the
 gradient of the log-likelihood from the forward-backward sums; decoding runs
-Viterbi over all sequences of one length at once.
+Viterbi over all sequences at once.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -28,47 +27,41 @@ def _logsumexp(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis))
 
 
-def _scores(chain: Chain, sequences: Sequence[Features]) -> np.ndarray:
-    """Emission scores of sequences of one length: sequence by position by tag."""
-    none = len(chain.features)
-    known = np.vstack([chain.emission, np.zeros(len(chain.tags))])
-    widest = max(len(f) for s in sequences for f in s)
-    ids = np.full((len(sequences), len(sequences[0]), widest), none)
-    for i, sequence in enumerate(sequences):
-        for j, names in enumerate(sequence):
-            ids[i, j, : len(names)] = [chain.features.get(n, none) for n in names]
-    return known[ids].sum(axis=2)
-
-
-def decode(chain: Chain, sequences: Sequence[Features]) -> list[list[str]]:
-    """The most probable tags of each sequence; ties go to the tag listed first."""
-    by_length = defaultdict(list)
-    for i, sequence in enumerate(sequences):
-        by_length[len(sequence)].append(i)
-    result: list[list[str]] = [[] for _ in sequences]
-    for length, members in by_length.items():
-        if not length:
-            continue
-        scores = _scores(chain, [sequences[i] for i in members])
-        best = scores[:, 0] + chain.transition[-1]
-        back = np.zeros(scores.shape, np.int64)
-        for t in range(1, length):
-            ways = best[:, :, None] + chain.transition[None, :-1]
-            back[:, t] = ways.argmax(axis=1)
-            best = ways.max(axis=1) + scores[:, t]
-        tag = best.argmax(axis=1)
-        path = [tag]
-        for t in range(length - 1, 0, -1):
-            tag = back[np.arange(len(members)), t, tag]
-            path.append(tag)
-        for i, tags in zip(members, np.stack(path[::-1], axis=1).tolist(), strict=True):
-            result[i] = [chain.tags[k] for k in tags]
-    return result
-
-
-def _gradient(chain: Chain, sequence: Features, gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def decode(chain: Chain, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The most probable tag numbers of sequences laid end to end; ties go to the tag listed first.
+
+    ``scores`` holds the emission scores, position by tag.  All sequences take
+    each step together, the longest first, so those that ended drop off.
+    """
+    if not len(scores):
+        return np.empty(0, np.int8)
+    rank = np.empty(len(lengths), np.int64)
+    rank[np.argsort(-lengths, kind="stable")] = np.arange(len(lengths))
+    step = np.arange(len(scores)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    running = np.bincount(step)
+    first = np.cumsum(running) - running
+    place = first[step] + np.repeat(rank, lengths)
+    by_step = np.empty_like(scores)
+    by_step[place] = scores
+
+    back, tags = np.empty(scores.shape, np.int8), np.empty(len(scores), np.int8)
+    moves = np.ascontiguousarray(chain.transition[:-1].T)
+    best = by_step[: running[0]] + chain.transition[-1]
+    for a, n, before in zip(first[1:].tolist(), running[1:].tolist(), first.tolist()):
+        tags[before + n : a] = best[n:].argmax(axis=1)
+        ways = best[:n, None, :] + moves
+        back[a : a + n] = ways.argmax(axis=2)
+        best = ways.max(axis=2) + by_step[a : a + n]
+    tags[first[-1] :] = best.argmax(axis=1)
+    for t in range(len(first) - 1, 0, -1):
+        a, n = first[t], running[t]
+        tags[first[t - 1] : first[t - 1] + n] = back[np.arange(a, a + n), tags[a : a + n]]
+    return tags[place]
+
+
+def _gradient(chain: Chain, sequence: Sequence[Sequence[int]], gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Observed minus expected counts, for the tags of each position and for transitions."""
-    scores = _scores(chain, [sequence])[0]
+    scores = np.stack([chain.emission[numbers].sum(axis=0) for numbers in sequence])
     n, k = scores.shape
     forward, backward = np.empty((n, k)), np.zeros((n, k))
     forward[0] = scores[0] + chain.transition[-1]
@@ -94,16 +87,16 @@ def train(sequences: Sequence[Features], tags: Sequence[Sequence[str]], rounds:
     names = sorted({t for ts in tags for t in ts})
     features = {f: i for i, f in enumerate(sorted({f for s in sequences for fs in s for f in fs}))}
     chain = Chain(names, features, np.zeros((len(features), len(names))), np.zeros((len(names) + 1, len(names))))
+    numbered = [[[features[f] for f in fs] for fs in s] for s in sequences]
     gold = [np.array([names.index(t) for t in ts]) for ts in tags]
     squares = [np.full_like(chain.emission, 1e-6), np.full_like(chain.transition, 1e-6)]
     for _ in range(rounds):
         emission, transition = -decay * chain.emission, -decay * chain.transition
-        for sequence, known in zip(sequences, gold, strict=True):
+        for sequence, known in zip(numbered, gold, strict=True):
             by_tag, moves = _gradient(chain, sequence, known)
             transition += moves
-            for position, fs in enumerate(sequence):
-                for f in fs:
-                    emission[features[f]] += by_tag[position]
+            for position, numbers in enumerate(sequence):
+                np.add.at(emission, numbers, by_tag[position])
         for weights, step, square in zip((chain.emission, chain.transition), (emission, transition), squares, strict=True):
             square += step**2
             weights += 0.5 * step / np.sqrt(square)
