@@ -119,6 +119,13 @@ def test_texts_tagged_together_or_alone_are_equal():
     assert pii.personal_data(texts, chain) == [pii.personal_data([t], chain)[0] for t in texts]
 
 
+def test_fixed_forms_leave_the_rest_of_a_tagged_span(monkeypatch):
+    text = "call 555-0134 +49 30 1234567, 555-0177."
+    monkeypatch.setattr(pii, "_tagged", lambda texts, chain: [[("local_phone", 5, len(text))]])
+    found = [(kind, text[a:b]) for kind, a, b in pii.personal_data([text], None)[0]]
+    assert found == [("phone", "+49 30 1234567"), ("local_phone", "555-0134"), ("local_phone", "555-0177")]
+
+
 def test_spans_and_masks_of_odd_rows(spark):
     from pyspark.sql import functions as F
 

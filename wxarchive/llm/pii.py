@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 import re
+import string
 from collections import Counter, defaultdict
 from collections.abc import Collection, Container, Iterable, Iterator
 
@@ -344,21 +345,32 @@ def _tagged(texts: list[str], chain: crf.Chain) -> list[list[Span]]:
             words = list(WORD.finditer(texts[i]))
             cuts = [0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(words)]
             for a, b in zip(cuts, cuts[1:]):
-                data = texts[i][words[a].start() : words[b - 1].end()].rstrip(MARKS)
-                # Dates and numbers have digits; words around them may not pass for one alone.
-                if kinds[a] != outside and (chain.tags[kinds[a]] in ("name", "address") or re.search(r"\d", data)):
-                    found[i].append((chain.tags[kinds[a]], words[a].start(), words[a].start() + len(data)))
+                if kinds[a] != outside:
+                    found[i].append((chain.tags[kinds[a]], words[a].start(), words[b - 1].end()))
     return found
 
 
+def _left_by(fixed: list[Span], tagged: list[Span], text: str) -> Iterator[Span]:
+    """The parts of tagged spans that no fixed form covers."""
+    free = np.ones(len(text), bool)
+    for _, a, b in fixed:
+        free[a:b] = False
+    for kind, start, end in tagged:
+        edges = np.flatnonzero(np.diff(free[start:end], prepend=False, append=False)) + start
+        for a, b in edges.reshape(-1, 2).tolist():
+            data = text[a:b].rstrip(MARKS + string.whitespace)
+            a += len(data) - len(data := data.lstrip(MARKS + string.whitespace))
+            # Dates and numbers have digits; words around them may not pass for one alone.
+            if re.search(r"\w" if kind in ("name", "address") else r"\d", data):
+                yield kind, a, a + len(data)
+
+
 def personal_data(texts: list[str], chain: crf.Chain) -> list[list[Span]]:
     """Fixed forms of each text, and what the tagger finds apart from them."""
     result = []
     for text, tagged in zip(texts, _tagged(texts, chain), strict=True):
         fixed = list(fixed_forms_in(text))
-        taken = np.array([(a, b) for _, a, b in fixed], np.int64).reshape(-1, 2)
-        free = [s for s in tagged if not ((taken[:, 0] < s[2]) & (s[1] < taken[:, 1])).any()]
-        result.append(fixed + free)
+        result.append(fixed + (list(_left_by(fixed, tagged, text)) if tagged else []))
     return result
 
 
