@@ -35,11 +35,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
+    """Of each group of near copies, one document with the smallest id."""
     _send_small_batches(spark)
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Ids may be null or repeated, so each row gets a key of its own, which must not change when it is read again.
+    path = f"{workspace.fresh_dir(spark, 'near-copies')}/keyed"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = simhash.one_of_each_group(keyed, order, shingle_words=4, max_bits=4).select("_row")
+    return keyed.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -209,6 +209,13 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, tile: int = TILE) ->
     )
 
 
+def _roots(fingerprints: DataFrame, max_bits: int) -> DataFrame:
+    """Each row of distinct ``fp`` with the ``root`` of its group."""
+    roots = connected_components(link_fingerprints(fingerprints.select("fp"), max_bits))
+    joined = fingerprints.join(roots, fingerprints["fp"] == roots["node"], "left")
+    return joined.select(*(fingerprints[c] for c in fingerprints.columns), F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = 4, max_bits: int = 4
 ) -> DataFrame:
@@ -221,10 +228,16 @@ def near_duplicate_groups(
     """
     marked = docs.select(F.col(doc_id).alias("doc_id"), simhash(F.col(text), shingle_words).alias("fp")).checkpoint()
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
-    rooted = distinct.join(roots, distinct["fp"] == roots["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
+    rooted = _roots(distinct, max_bits)
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(named, "root").select("fp", "component_id")
     return marked.join(groups, "fp").select("doc_id", F.col("fp").alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(
+    docs: DataFrame, order: Column, text: str = "text", shingle_words: int = 4, max_bits: int = 4
+) -> DataFrame:
+    """The smallest ``order``, a struct, of each group of near copies, as columns."""
+    marked = docs.select(order.alias("first"), simhash(F.col(text), shingle_words).alias("fp"))
+    distinct = marked.groupBy("fp").agg(F.min("first").alias("first")).checkpoint()
+    return _roots(distinct, max_bits).groupBy("root").agg(F.min("first").alias("first")).select("first.*")
