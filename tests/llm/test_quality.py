@@ -78,6 +78,15 @@ def test_texts_unlike_their_language_are_dropped(spark, plain_sentences):
     assert [r["kept"] for r in judged] == [True] * len(plain_sentences) + [False]
 
 
+def test_junk_of_any_symbols_is_dropped(spark, plain_sentences):
+    # Made-up junk: brackets, signs and emoji, too few words to be judged by its words.
+    odd = [" ".join(random.Random(k).choices(["[]{}()=+~", "@_/\\^`=+[]", "\U0001f600\U0001f680==", "a=(b)+"], k=70)) for k in range(2)]
+    rows = [(i, t, "xx") for i, t in enumerate(plain_sentences + odd)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    judged = judge_quality(frame, max_repeated_percent=100).orderBy("doc_id").collect()
+    assert [r["kept"] for r in judged] == [True] * len(plain_sentences) + [False] * 2
+
+
 def test_unknown_languages_clashing_columns_and_empty_tables(spark):
     rows = [(1, "w " * 5, None, 1), (1, "w " * 5, None, 1), (None, None, "xx", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int").withColumn("n_words", F.lit(1))

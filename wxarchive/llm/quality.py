@@ -25,14 +25,15 @@ COMMON_WORDS = {
     "es": "de la que el en y los se del las un por con no una para",
 }
 
-# Characters that are counted by class.  Blanks and all others, mostly small
-# letters, fall into two further classes.
+# Characters that are counted by class.  Three further classes hold all other
+# symbols, blanks, and the letters and marks of PLAIN.
 CHARACTER_CLASSES = {
     "capital": r"\p{Lu}",
-    "digit": "0-9",
+    "digit": r"\p{Nd}",
     "sentence": ".,;:!?",
-    "symbol": "#*$%&|<>",
 }
+PLAIN = r"a-z\p{Ll}\p{Lt}\p{Lm}\p{Lo}\p{M}"
+SYMBOLS = "#*$%&|<>"
 
 
 # Clean prose stays below 0.25 and 0.28; texts of symbols or of bare tables lie above 0.31.
@@ -85,13 +86,15 @@ def repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
 
 
-def class_histogram(text: Column, word_chars: Column) -> Column:
-    """Characters of each class, then blanks, then all others."""
-    # One pass keeps the classed characters, which are few; the counts run over those.
-    classed = F.regexp_replace(text, f"[^{''.join(CHARACTER_CLASSES.values())}]+", "")
-    counts = _let(classed, lambda c: F.array(*(F.regexp_count(c, F.lit(f"[{k}]")) for k in CHARACTER_CLASSES.values())))
+def class_histogram(text: Column, word_chars: Column, classed: Column) -> Column:
+    """Characters of each class, then other symbols, blanks, and plain letters.
+
+    ``classed`` is the text without blanks and plain letters.
+    """
+    counts = F.array(*(F.regexp_count(classed, F.lit(f"[{k}]")) for k in CHARACTER_CLASSES.values()))
     total = lambda x: F.aggregate(x, F.lit(0), lambda a, b: a + b)
-    return _let(counts, lambda x: F.concat(x, F.array(F.length(text) - word_chars, word_chars - total(x))))
+    others = lambda x: F.array(F.length(classed) - total(x), F.length(text) - word_chars, word_chars - F.length(classed))
+    return _let(counts, lambda x: F.concat(x, others(x)))
 
 
 def _word_list(lang: Column) -> Column:
@@ -132,7 +135,7 @@ def divergence(histogram: Column, reference: Column) -> Column:
 
 def _references(measured: DataFrame) -> DataFrame:
     """Summed histograms of all documents, by language with a word list and for all others together."""
-    n_classes, n_words = len(CHARACTER_CLASSES) + 2, len(next(iter(COMMON_WORDS.values())).split()) + 1
+    n_classes, n_words = len(CHARACTER_CLASSES) + 3, len(next(iter(COMMON_WORDS.values())).split()) + 1
     return measured.groupBy("known").agg(
         F.array(*(F.sum(F.col("classes")[i]).cast("double") for i in range(n_classes))).alias("all_classes"),
         F.array(*(F.sum(F.col("common")[i]).cast("double") for i in range(n_words))).alias("all_common"),
@@ -167,12 +170,18 @@ def judge_quality(
         return _let(F.length(F.array_join(words, "")), lambda n: with_length(words, n))
 
     def with_length(words: Column, word_chars: Column) -> Column:
+        # One pass keeps the classed characters, which are few; the counts run over those.
+        classed = F.regexp_replace(body, f"[{BLANK}{PLAIN}]+", "")
+        return _let(classed, lambda c: with_classed(words, word_chars, c))
+
+    def with_classed(words: Column, word_chars: Column, classed: Column) -> Column:
         return F.struct(
             F.size(words).cast("long").alias("n_words"),
             word_chars.cast("long").alias("word_chars"),
             repeated_lines(body).alias("n_dup_lines"),
             repeated_words(words).alias("n_repeat_words"),
-            class_histogram(body, word_chars).alias("classes"),
+            F.regexp_count(classed, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
+            class_histogram(body, word_chars, classed).alias("classes"),
             common_word_histogram(words, language).alias("common"),
         )
 
@@ -196,7 +205,7 @@ def judge_quality(
         "doc_id",
         "n_words",
         "word_chars",
-        F.col("classes")[list(CHARACTER_CLASSES).index("symbol")].cast("long").alias("n_symbols"),
+        "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
         failed.alias("base_failed"),
