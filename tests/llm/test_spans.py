@@ -79,6 +79,20 @@ def test_encoded_keys_are_confirmed_by_structure(key):
         assert [k for k, *_ in secret_scan.secrets_in(text)].count("private_key") == n, text[:40]
 
 
+def test_keys_are_found_in_every_spelling(key):
+    plain = base64.b64encode(key).decode()
+    lines = re.findall(".{1,64}", plain)
+    quoted = json.dumps({"private_key": "-----BEGIN PRIVATE KEY-----\n" + "\n".join(lines) + "\n-----END PRIVATE KEY-----\n"})
+    wrapped = "\n".join(lines)
+    mixed = "".join(c.upper() if i % 3 else c for i, c in enumerate(key.hex()))
+    for text in (key.hex().upper(), mixed, quoted, wrapped, "\r\n  ".join(lines)):
+        found = [text[a:b] for k, a, b in secret_scan.secrets_in(f"see\n{text}\nthe end") if k == "private_key"]
+        assert len(found) == 1, text[:40]
+    around = f"word\n{wrapped}\nthe end"
+    assert [around[a:b] for k, a, b in secret_scan.secrets_in(around) if k == "private_key"] == [wrapped]
+    assert not [k for k, *_ in secret_scan.secrets_in("\n".join(lines[:-1])) if k == "private_key"]
+
+
 def test_signed_tokens_need_a_json_header():
     part = lambda value: base64.urlsafe_b64encode(json.dumps(value).encode()).decode().rstrip("=")
     good = f"{part({'alg': 'HS256', 'typ': 'JWT'})}.{part({'sub': 'nobody'})}.c2lnbmF0dXJl"

@@ -1,7 +1,8 @@
 """Secrets in texts: passwords and keys by pattern, encoded keys by structure.
 
 Assignments, access keys and long hexadecimal strings are reported as they
-match.  Other base64 or hexadecimal strings are only candidates: they are
+match.  Other base64 or hexadecimal strings, also when wrapped over lines or
+with line breaks written as backslash and n, are only candidates: they are
 decoded, and a private key or signed token is reported when its encoding
 parses to the end, with every nested length in place.
 """
@@ -12,6 +13,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 from pyspark.sql import Column
@@ -27,7 +29,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}+")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}+={0,2}")
-ARMOURED = re.compile(r"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----([A-Za-z0-9+/=\s]*+)-----END (?:[A-Z]++ )*?PRIVATE KEY-----")
+ENCODED_HEX = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}+(?![0-9A-Fa-f])")
+# A line break or blank, also as written inside a quoted string, and a slash written there.
+BREAK, SLASH = r"(?:\s|\\++[nrt])", r"\\++/"
+ARMOURED = re.compile(rf"-----BEGIN (?:[A-Z]++ )*?PRIVATE KEY-----((?:[A-Za-z0-9+/=]|{BREAK}|{SLASH})*+)-----END (?:[A-Z]++ )*?PRIVATE KEY-----")
+# How a key starts in base64, and in bytes: a sequence of at most 64 KB that opens with its version.
+KEY_START = re.compile(r"(?<![A-Za-z0-9+/_-])(?:M[A-Za-z0-9+/_-]{15}|b3BlbnNzaC1rZXkt)|(?<=\\n)M[A-Za-z0-9+/_-]{15}")
+VERSIONED = re.compile(rb"0(?:[\0-\x7f]|\x81.|\x82..)\x02\x01[\0\1]|openssh-key-", re.DOTALL)
+WRAPPED = re.compile(rf"(?:[A-Za-z0-9+/_-]|{BREAK})++")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\.([A-Za-z0-9_-]*+)")
 
 # Tags of the binary key encoding.
@@ -64,23 +73,31 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return found
 
 
-def _is_open_key(data: bytes) -> bool:
-    """The length-prefixed strings after the magic: cipher, key derivation, options, count, keys."""
+def _open_key_size(data: bytes) -> int:
+    """Where the strings after the magic end: cipher, key derivation, options, count, keys; 0 if they are cut."""
     at = len(OPEN_MAGIC)
     for field in range(6):
         if field == 3:
             at += 4
             continue
         if at + 4 > len(data):
-            return False
+            return 0
         at += 4 + int.from_bytes(data[at : at + 4])
-    return at == len(data)
+    return at
+
+
+def _declared_size(data: bytes) -> int:
+    """Bytes of the key that ``data`` starts with, by its own account."""
+    if data.startswith(OPEN_MAGIC):
+        return _open_key_size(data)
+    wide = max(0, data[1] - 0x80)
+    return 2 + wide + (int.from_bytes(data[2 : 2 + wide]) if wide else data[1])
 
 
 def is_private_key(data: bytes) -> bool:
     """Whether bytes are one private key: RSA, elliptic-curve, wrapped, or in the OpenSSH form."""
     if data.startswith(OPEN_MAGIC):
-        return _is_open_key(data)
+        return _open_key_size(data) == len(data)
     outer = _elements(data) if data[:1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
@@ -103,6 +120,42 @@ def is_signed_token(header: str, payload: str) -> bool:
     return isinstance(head, dict) and isinstance(body, dict) and isinstance(head.get("alg"), str)
 
 
+def _wrapped_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Keys in base64 that may run over several lines; their own length tells where they end."""
+    end = 0
+    for m in KEY_START.finditer(text):
+        if m.start() < end or not VERSIONED.match(_unbase64(m[0])):
+            continue
+        block = re.sub(BREAK, lambda b: " " * len(b[0]), WRAPPED.match(text, m.start())[0])
+        places = [i for i, c in enumerate(block) if c != " "]
+        data = _unbase64("".join(block.split())[: len(places) // 4 * 4])
+        size = _declared_size(data)
+        n = -(-size * 4 // 3)
+        if size and n <= len(places) and is_private_key(_unbase64("".join(block[i] for i in places[:n]))):
+            end = m.start() + places[n - 1] + 1
+            end += len(re.match("={0,2}", text[end : end + 2])[0])
+            yield m.start(), end
+
+
+def _private_keys(text: str) -> Iterator[tuple[int, int]]:
+    armoured = []
+    for m in ARMOURED.finditer(text):
+        body = re.sub(BREAK, "", re.sub(SLASH, "/", m[1]))
+        if is_private_key(_unbase64(body)):
+            armoured.append(m.span())
+    yield from armoured
+    for m in ENCODED_HEX.finditer(text):
+        if is_private_key(bytes.fromhex(m[0])):
+            yield m.span()
+    for m in ENCODED.finditer(text):
+        if is_private_key(_unbase64(m[0])):
+            yield m.span()
+    for start, end in _wrapped_keys(text):
+        around = bisect(armoured, (start, end)) - 1
+        if around < 0 or armoured[around][1] < end:
+            yield start, end
+
+
 def secrets_in(text: str) -> Iterator[Span]:
     for m in ASSIGN.finditer(text):
         if len(m[2]) >= 6:
@@ -112,14 +165,8 @@ def secrets_in(text: str) -> Iterator[Span]:
             yield "access", *m.span()
     for m in HEX.finditer(text):
         yield "hex", *m.span()
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            yield "private_key", *m.span()
-    for m in ENCODED.finditer(text):
-        if is_private_key(_unbase64(m[0])):
-            yield "private_key", *m.span()
-    for m in ARMOURED.finditer(text):
-        if is_private_key(_unbase64(m[1])):
-            yield "private_key", *m.span()
+    for span in sorted(set(_private_keys(text))):
+        yield "private_key", *span
     for m in SIGNED.finditer(text):
         if is_signed_token(m[1], m[2]):
             yield "signed_token", *m.span()
