@@ -49,6 +49,25 @@ def test_ties_odd_vectors_and_repeated_rows_match_brute_force(spark):
     assert search(spark, rows) == brute_force(good, range(0, 90, 20), 20)
 
 
+def test_groups_stay_bounded_and_every_pair_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(ann, "BLOCK", 50)
+    monkeypatch.setattr(ann, "QUERY_BLOCK", 20)
+    visits = spark.range(200).selectExpr("id AS query", "array(1.0D) AS asked", "0 AS part")
+    placed = spark.range(300).selectExpr("id AS near", "array(1.0D) AS e", "0 AS part")
+    queries, candidates = ann._in_blocks(visits, placed)
+    keys = ["part", "block", "turn"]
+    assert max(r["count"] for r in queries.groupBy(*keys).count().collect()) <= 2 * 20
+    assert max(r["count"] for r in candidates.groupBy(*keys).count().collect()) <= 2 * 50
+    met = queries.join(candidates, keys).select("query", "near")
+    assert met.count() == met.distinct().count() == 200 * 300
+    good = {i: [float(i % 7 + 1), float(i % 5)] for i in range(1200)}
+    assert search(spark, [(i, v, None) for i, v in good.items()]).keys() == set(range(0, 1200, 20))
+
+
+def test_partitions_grow_with_the_vectors():
+    assert [ann.partitions_for(n) for n in (0, 10**6, 10**8)] == [64, 64, 512]
+
+
 def test_few_or_no_vectors(spark):
     assert search(spark, [(20, [1.0, 0.0], None), (3, [0.5, 0.5], None)]) == {20: [(3, 0.5)]}
     assert search(spark, [(20, [1.0, 0.0], None)]) == {}

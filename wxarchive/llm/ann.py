@@ -12,6 +12,7 @@ than any other.
 
 from __future__ import annotations
 
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +20,16 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct vectors that the partitions are learned from.
+# Distinct vectors that the partitions are learned from, and partitions, at least;
+# both grow with the root of the number of vectors.
 MAX_TRAINING_VECTORS = 10_000
 PARTITIONS = 64
 GRAPH_NEIGHBOURS = 10
 # Share of true neighbours that the routed partitions must hold for held-out queries.
 RECALL = 0.97
-# Candidates compared in one task at a time.
+# Candidates and queries compared in one task at a time, about.
 BLOCK = 20_000
+QUERY_BLOCK = 20_000
 
 
 class Router(NamedTuple):
@@ -152,6 +155,31 @@ def _best_pairs(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.D
     return pd.concat(result)
 
 
+def partitions_for(vectors: int) -> int:
+    return max(PARTITIONS, 2 ** int(np.log2(max(1, isqrt(vectors) // 16))))
+
+
+def _in_blocks(visits: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queries and candidates of each ``part``, dealt so that every pair meets in one (part, block, turn).
+
+    Each candidate block meets each block of queries in a group of its own, so
+    no group grows with the table.
+    """
+    # One row per partition.
+    blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    turns = visits.groupBy("part").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("turns"))
+    sizes = F.broadcast(blocks.join(turns, "part").checkpoint())
+    each = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda key, n: F.pmod(F.xxhash64(key), n)
+    queries = visits.join(sizes, "part").select(
+        "query", "asked", "part", own("query", "turns").alias("turn"), each("blocks").alias("block")
+    )
+    candidates = placed.join(sizes, "part").select(
+        "near", "e", "part", own("near", "blocks").alias("block"), each("turns").alias("turn")
+    )
+    return queries, candidates
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     is_query: Column,
@@ -178,10 +206,12 @@ def nearest_neighbours(
     asked = usable.where("asks").select("id", "e").distinct()
     queries = asked.join(distinct.select("e", F.col("near").alias("query")), "e").select("id", "query").checkpoint()
 
-    sample = distinct.orderBy(F.xxhash64("near"), "near").limit(max_training_vectors).select("e").toPandas()
+    partitions = partitions_for(distinct.count())
+    wanted = max(max_training_vectors, 5 * GRAPH_NEIGHBOURS * partitions) if partitions > PARTITIONS else max_training_vectors
+    sample = distinct.orderBy(F.xxhash64("near"), "near").limit(wanted).select("e").toPandas()
     if sample.empty:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    router = train_router(np.stack(sample["e"]).astype(float), neighbours)
+    router = train_router(np.stack(sample["e"]).astype(float), neighbours, partitions)
 
     def route(probes: int) -> Column:
         @F.pandas_udf("array<int>")
@@ -191,17 +221,11 @@ def nearest_neighbours(
         return parts("e")
 
     placed = distinct.select("near", "e", route(1)[0].alias("part"))
-    # One row per partition: how many blocks it needs so that none outgrows a task.
-    blocks = placed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).checkpoint()
-    candidates = placed.join(F.broadcast(blocks), "part").select(
-        "near", "e", "part", F.pmod(F.xxhash64("near"), "blocks").alias("block")
-    )
     asking = distinct.join(queries.select("query").distinct(), F.col("near") == F.col("query"), "left_semi")
     visits = asking.select(F.col("near").alias("query"), F.col("e").alias("asked"), F.explode(route(router.probes)).alias("part"))
-    visits = visits.join(F.broadcast(blocks), "part").select(
-        "query", "asked", "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")
-    )
-    pairs = visits.groupBy("part", "block").cogroup(candidates.groupBy("part", "block")).applyInPandas(
+    asking, candidates = _in_blocks(visits, placed)
+    keys = ["part", "block", "turn"]
+    pairs = asking.groupBy(*keys).cogroup(candidates.groupBy(*keys)).applyInPandas(
         lambda q, c: _best_pairs(q, c, k), "query long, near long, score double"
     )
     best = Window.partitionBy("query").orderBy(F.desc("score"), "near")
