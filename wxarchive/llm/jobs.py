@@ -13,7 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive import workspace
-from wxarchive.llm import ann, bpe, crf, mixing, pii, quality, secret_scan, simhash, toxicity, url_filter, warc
+from wxarchive.llm import (
+    ann,
+    bpe,
+    centroids,
+    crf,
+    merkle,
+    mixing,
+    pii,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    toxicity,
+    url_filter,
+    warc,
+)
 from wxarchive.llm.spans import count_kind, spans_text
 from wxarchive.sources.tables import read_table
 
@@ -157,3 +172,53 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     mixed = mixing.mix_sources(docs, mixing.word_count(F.col("text"))).select("doc_id", "mix.*")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digest of every document with a proof that it belongs to the table, and whether altered documents still pass.
+
+    For the proof, one document in seven is altered: its ``n_chars`` is one too high.
+    """
+    docs = read_table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    leaves = docs.select(
+        "doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(altered, digest(F.col("n_chars") + 1)).alias("altered")
+    )
+    proven = merkle.merkle_proofs(leaves, "leaf", tree="lang", order="doc_id")
+    path = F.col("proof.path")
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "proof.subroot",
+        "proof.root",
+        F.sha2(merkle.siblings(path), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("altered", "leaf"), path).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid, and how tight the clusters are."""
+    vectors = centroids.whole_vectors(read_table(spark, folder, "embeddings"), "vec_id", "embedding", 64, 1024)
+    found = centroids.cluster_vectors(vectors, F.sha2(F.concat_ws(":", F.lit(3), "vec_id"), 256))
+    return found.select(
+        "vec_id",
+        "cluster",
+        "distance",
+        "cluster_inertia",
+        "inertia",
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document, such that the shards hold about the same number of bytes."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.xxhash64("text").alias("same_text"),
+    )
+    dealt = sharding.shard_by_size(docs, F.col("size"), F.col("same_text"), shards=40)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
