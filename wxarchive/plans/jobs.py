@@ -268,7 +268,7 @@ def resume_interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Restart-safe ingest of every request; returns the rows the archive holds.
 
     A call after a stopped one goes on where that one was, as long as the
-    input tables are the same.
+    input tables are the same.  A call after a finished one starts anew.
     """
     work = _progress_dir(spark, "resumable-ingest", folder, ["ingest_runs", "station_files", "station_lines"])
     ingest.report_missing(_manifest(spark, folder))
@@ -280,13 +280,14 @@ def resume_interrupted_ingest(spark: SparkSession, folder: str) -> DataFrame:
         f"{work}/checkpoint",
     )
     query.awaitTermination()
+    workspace.mark_finished(spark, work)
     return archive.read_archive(spark, f"{work}/archive")
 
 
 def stream_station_files_to_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Stream every station line into an archive of its own; returns the archive's rows.
 
-    A call after a stopped one goes on where that one was.
+    A call after a stopped one goes on where that one was; after a finished one, it starts anew.
     """
     work = _progress_dir(spark, "stream-archive", folder, ["station_lines"])
     query = archive_stream.stream_lines_to_archive(
@@ -296,17 +297,19 @@ def stream_station_files_to_archive(spark: SparkSession, folder: str) -> DataFra
         available_now=True,
     )
     query.awaitTermination()
+    workspace.mark_finished(spark, work)
     return archive.read_archive(spark, f"{work}/archive")
 
 
 def streaming_yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
     """Live yearly maxima over streamed lines; returns the table once caught up.
 
-    A call after a stopped one goes on where that one was.
+    A call after a stopped one goes on where that one was; after a finished one, it starts anew.
     """
-    checkpoint = f"{_progress_dir(spark, 'stream-maxima', folder, ['station_lines'])}/checkpoint"
+    work = _progress_dir(spark, "stream-maxima", folder, ["station_lines"])
     query = max_temperature.start_yearly_max(
-        sources.line_table_stream(spark, _lines_source(folder)), checkpoint, available_now=True
+        sources.line_table_stream(spark, _lines_source(folder)), f"{work}/checkpoint", available_now=True
     )
     query.awaitTermination()
-    return max_temperature.current_yearly_max(spark, checkpoint)
+    workspace.mark_finished(spark, work)
+    return max_temperature.current_yearly_max(spark, f"{work}/checkpoint")

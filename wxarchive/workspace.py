@@ -12,6 +12,9 @@ import uuid
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_FINISHED = "_FINISHED"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -46,18 +49,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
+def _contents_key(spark: SparkSession, locations: list[str]) -> str:
+    """A digest of the path, size and time of change of every file at some locations.
+
+    Spark lists and digests the files, so a table of many files is no burden for the driver.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(locations)
+    each = F.xxhash64("path", "length", "modificationTime")
+    number, mixed = files.agg(F.count("*"), F.bit_xor(each)).first()
+    return sha256(f"{locations} {number} {mixed}".encode()).hexdigest()[:16]
+
+
 def resumable_dir(spark: SparkSession, label: str, inputs: list[str]) -> str:
     """The folder under the shared root where a job over these inputs keeps its progress.
 
-    The same for every call while the inputs keep their place, size, number of
-    files and, for single files, time of change; changed inputs start anew.
+    It stays the same until the job calls :func:`mark_finished`, so a stopped
+    run goes on there.  After that, or when any file of the inputs was added,
+    removed or written again, the next run gets a new folder.
     """
-    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    known = []
-    for location in inputs:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
-        fs = path.getFileSystem(hadoop)
-        status, content = fs.getFileStatus(path), fs.getContentSummary(path)
-        changed = status.getModificationTime() if status.isFile() else 0
-        known.append(f"{status.getPath().toString()} {changed} {content.getLength()} {content.getFileCount()}")
-    return f"{shared_root(spark)}/wxarchive/{label}-{sha256('\n'.join(known).encode()).hexdigest()[:16]}"
+    base = f"{shared_root(spark)}/wxarchive/{label}-{_contents_key(spark, inputs)}"
+    run = 1
+    while exists(spark, f"{base}/run-{run}/{_FINISHED}"):
+        run += 1
+    return f"{base}/run-{run}"
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that the run in a :func:`resumable_dir` is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{_FINISHED}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
