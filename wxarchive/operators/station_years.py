@@ -8,9 +8,10 @@ the steps after that never meet a large group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxarchive.functions.calendar import hours_in_year, in_calendar
 from wxarchive.functions.text import duckdb_integer
 from wxarchive.operators.readings import reading_value, temperature_readings
 
@@ -61,23 +62,6 @@ FROM extremes JOIN readings USING (year, usaf, t)
 _TIME = ["year", "usaf", "month", "day", "hour"]
 
 
-def is_leap_year(year: Column) -> Column:
-    """The Gregorian rule, for every integer year."""
-    return (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-
-
-def _in_calendar() -> Column:
-    """Whether month, day and hour name an hour that the year has."""
-    month, day = F.col("month"), F.col("day")
-    last = (
-        F.when(month.isin(4, 6, 9, 11), 30)
-        .when(month != 2, 31)
-        .when(is_leap_year(F.col("year")), 29)
-        .otherwise(28)
-    )
-    return month.between(1, 12) & day.between(1, last) & F.col("hour").between(0, 23)
-
-
 def station_year_coverage(observations: DataFrame) -> DataFrame:
     """Hours observed per year and usaf, against the hours of the year.
 
@@ -89,10 +73,10 @@ def station_year_coverage(observations: DataFrame) -> DataFrame:
     return (
         times.groupBy("year", "usaf")
         .agg(
-            F.count_if(_in_calendar()).alias("hours_observed"),
-            F.count_if(_in_calendar() & F.col("reading").isNotNull()).alias("hours_with_temperature"),
+            F.count_if(in_calendar()).alias("hours_observed"),
+            F.count_if(in_calendar() & F.col("reading").isNotNull()).alias("hours_with_temperature"),
         )
-        .withColumn("hours_in_year", F.when(is_leap_year(F.col("year")), 8784).otherwise(8760))
+        .withColumn("hours_in_year", hours_in_year(F.col("year")))
         .withColumn("coverage", F.col("hours_observed") / F.col("hours_in_year"))
     )
 

@@ -19,16 +19,19 @@ from wxarchive.operators import (
     climate,
     decode,
     duplicates,
+    gaps,
+    quantiles,
     ranking,
     readings,
     reconcile,
     requests,
+    spells,
     station_years,
     validate,
 )
 from wxarchive.plans import ingest, report, sql_views
 from wxarchive.sources import archive, raw_files, tables
-from wxarchive.streaming import archive_stream, max_temperature, sources
+from wxarchive.streaming import archive_stream, max_temperature, silence, sources
 
 
 def yearly_max_temperature(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +112,26 @@ def monthly_temperature_anomalies(spark: SparkSession, folder: str) -> DataFrame
     return climate.monthly_temperature_anomalies(tables.observation_archive(spark, folder))
 
 
+def observation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken run of hours that a station did not observe."""
+    return gaps.observation_gaps(tables.observation_archive(spark, folder))
+
+
+def filled_temperatures(spark: SparkSession, folder: str) -> DataFrame:
+    """A complete hourly series of temperatures per station, with missing hours interpolated and marked."""
+    return gaps.filled_temperatures(tables.observation_archive(spark, folder))
+
+
+def warm_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of days on which a station was warmer than usual."""
+    return spells.warm_spells(tables.observation_archive(spark, folder))
+
+
+def station_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The month in which each station's temperatures shifted most."""
+    return spells.station_breaks(tables.observation_archive(spark, folder))
+
+
 def decode_fixed_width(spark: SparkSession, folder: str) -> DataFrame:
     """Every decodable raw line cut into its twelve trimmed fields and station ids."""
     return decode.decode_fixed_width(tables.station_lines(spark, folder))
@@ -172,6 +195,15 @@ def loaded_file_count(spark: SparkSession, folder: str) -> DataFrame:
     return audit.loaded_file_count(tables.ingest_runs(spark, folder), _manifest(spark, folder))
 
 
+def temperature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """How cold, usual and hot each calendar month is, for every valid year-range request; refusals are logged."""
+    summaries = workspace.fresh_dir(spark, "temperature-summaries")
+    quantiles.store_summaries(tables.observation_archive(spark, folder), summaries)
+    queries = tables.year_queries(spark, folder)
+    report.report_refused(requests.validate_year_queries(queries).where("status <> 'ok'"))
+    return quantiles.temperature_quantiles(spark, queries, summaries)
+
+
 def validate_year_queries(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every year-range request."""
     return requests.validate_year_queries(tables.year_queries(spark, folder))
@@ -313,3 +345,14 @@ def streaming_yearly_max_temperature(spark: SparkSession, folder: str) -> DataFr
     query.awaitTermination()
     workspace.mark_finished(spark, work)
     return max_temperature.current_yearly_max(spark, f"{work}/checkpoint")
+
+
+def silent_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations that have stopped sending, once every line has streamed in.
+
+    A call after a stopped one goes on where that one was; after a finished one, it starts anew.
+    """
+    work = _progress_dir(spark, "silent-stations", folder, ["station_lines"])
+    silence.watch_stations(sources.line_table_stream(spark, _lines_source(folder)), work, available_now=True).awaitTermination()
+    workspace.mark_finished(spark, work)
+    return silence.silent_stations(spark, work)
