@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import time
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -52,3 +55,16 @@ def test_batches_keep_every_text(monkeypatch, both):
     texts = ["one two three", None, "", "four", "five six seven eight", "nine"]
     assert [t for batch in bpe._batches(pd.Series(texts, dtype=object)) for t in batch] == texts
     assert np.concatenate(both[0].encode([None, ""])).size == 0
+
+
+def test_very_long_words_match_the_library(both):
+    vocabulary, tokenizer = both
+    rng = random.Random(5)
+    words = ["".join(rng.choices("etaoinshrdlu", k=n)) for n in (498, 499, 501, 3_000)] + ["a" * 2_001, "ab" * 1_000, "é" * 700]
+    text = " ".join(words)
+    assert vocabulary.encode([text])[0].tolist() == expected(tokenizer, text)[0]
+    start = time.perf_counter()
+    long = "".join(rng.choices("etaoinshrdlu", k=1_000_000))
+    ids = vocabulary.encode([long])[0]
+    assert time.perf_counter() - start < 60
+    assert "".join(vocabulary.decode(ids.tolist()).split()).replace("</w>", "") == long

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -11,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from wxarchive.llm.quality import judge_quality
+from wxarchive.llm.quality import divergence, judge_quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -92,3 +93,27 @@ def test_unknown_languages_clashing_columns_and_empty_tables(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int").withColumn("n_words", F.lit(1))
     assert [r["kept"] for r in judge_quality(frame).collect()] == [False] * 3
     assert judge_quality(frame.limit(0)).count() == 0
+
+
+def test_one_long_junk_text_does_not_condemn_its_language(spark, plain_sentences):
+    # Made-up junk with half of all characters, and more of it that a fixed rule rejects.
+    rng = random.Random(3)
+    junk = " ".join("".join(rng.choices("#%&$ABCDEF0123456789", k=7)) for _ in range(sum(map(len, plain_sentences)) // 8))
+    rows = [(i, t, "en") for i, t in enumerate([*plain_sentences, junk, "@@ " * 90_000])]
+    judged = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_repeated_percent=99)
+    assert [r["kept"] for r in judged.orderBy("doc_id").collect()] == [True] * len(plain_sentences) + [False] * 2
+
+
+def test_distances_match_a_plain_computation(spark):
+    pairs = [([3, 0, 5], [0.2, 0.3, 0.5]), ([1, 1, 1], [4.0, 4.0, 4.0]), ([7, 0, 0], [0.0, 1.0, 1.0]), ([0, 0, 0], [1.0, 1.0, 1.0])]
+
+    def plain(counts, reference):
+        if not sum(counts):
+            return None
+        p, q = ([x / sum(h) for x in h] for h in (counts, reference))
+        entropy = lambda h: -sum(x * math.log2(x) for x in h if x)
+        return math.sqrt(max(0, entropy([(a + b) / 2 for a, b in zip(p, q)]) - (entropy(p) + entropy(q)) / 2))
+
+    frame = spark.createDataFrame(pairs, "h array<int>, r array<double>")
+    found = [r[0] for r in frame.select(divergence(F.col("h"), F.col("r"))).collect()]
+    assert found == [pytest.approx(plain(*p), abs=1e-7) for p in pairs]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import re
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -158,3 +159,20 @@ def test_long_runs_take_linear_time():
     for text in ("1" * 300_000, "a." * 150_000, "1." * 150_000, "+1" * 150_000, "a" * 300_000 + "@", "1 " * 20_000):
         pii.personal_data([text], personal_data_tagger())
         list(secret_scan.secrets_in(text))
+
+
+def test_time_grows_with_the_length_of_the_text(key):
+    """Many keys, and many false starts of long keys, in one text."""
+    armoured = "-----BEGIN PRIVATE KEY-----\n" + "\n".join(re.findall(".{1,64}", base64.b64encode(key + b"\0\0").decode())) + "\n-----END PRIVATE KEY-----\n"
+    plain = "\n".join(re.findall(".{1,64}", base64.b64encode(key).decode())) + "\n"
+    false_start = base64.b64encode(b"\x30\x82\xff\x00\x02\x01\x00\x02\x82\x01\x01\x00").decode() + " "
+
+    def seconds(text):
+        start = time.perf_counter()
+        found = sum(k == "private_key" for k, *_ in secret_scan.secrets_in(text))
+        return time.perf_counter() - start, found
+
+    for piece, keys in ((armoured, None), (plain, 1), (false_start, 0)):
+        (few, _), (many, found) = seconds(piece * 400), seconds(piece * 4_000)
+        assert many < 30 * few + 0.5 and many < 10, piece[:40]
+        assert keys is None or found == keys * 4_000

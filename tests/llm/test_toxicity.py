@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from wxarchive.llm import toxicity as toxicity_module
 from wxarchive.llm.toxicity import toxicity, train_toxicity
 
 CATEGORIES = ["rude", "toxic"]
@@ -46,3 +47,13 @@ def test_odd_rows_and_missing_labels(spark):
         judged = docs.withColumn("toxic", toxicity(F.col("text"), train_toxicity(docs, some, ["toxic"]))).collect()
         assert len(judged) == 5 and all(0 <= r["toxic"]["toxic"] <= 1 for r in judged)
     assert docs.limit(0).select(toxicity(F.col("text"), train_toxicity(docs, labels, ["toxic"]))).count() == 0
+
+
+def test_repeated_documents_do_not_enlarge_the_sample(spark, monkeypatch):
+    sizes = []
+    fit = toxicity_module._fit_chain
+    monkeypatch.setattr(toxicity_module, "_fit_chain", lambda x, *rest: sizes.append(len(x)) or fit(x, *rest))
+    frame = spark.createDataFrame(labelled_texts(30), "doc_id long, text string, rude int, toxic int")
+    copies = frame.select("doc_id", "text").withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("n")
+    train_toxicity(copies, frame.drop("text"), CATEGORIES, max_documents=10)
+    assert sizes == [10]

@@ -4,15 +4,19 @@ Reads tokenizer files of the kind that lower-cases text, drops white space
 and marks word ends, as the ``tokenizers`` library stores them.  The distinct
 words of a batch lie in one flat array of symbols.  Each round finds every
 word's lowest-ranked pair by binary search over the sorted pair keys and
-merges it in all words at once, until no pair is left.
+merges it in all words at once, until no pair is left.  Only a word of over 500
+bytes, which would need as many rounds as it has different merges, keeps its
+pairs in a queue of its own.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,8 @@ WHITE_SPACE = regex.compile(r"\p{White_Space}+")
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Characters of text encoded together; bounds the memory of a task.
 BATCH_CHARACTERS = 1_000_000
+# Bytes from which a word is merged on its own.
+LONG_WORD = 500
 
 
 def _byte_symbols() -> list[str]:
@@ -64,6 +70,11 @@ class Vocabulary:
         order = np.argsort(keys, kind="stable")
         self.pair_keys, self.pair_ranks, self.pair_merged = keys[order], order, pairs[order, 2]
 
+    @cached_property
+    def merges(self) -> dict[int, tuple[int, int]]:
+        """Rank and result of each pair, by its key."""
+        return dict(zip(self.pair_keys.tolist(), zip(self.pair_ranks.tolist(), self.pair_merged.tolist(), strict=True), strict=True))
+
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of distinct words in one flat array, and each word's number of tokens."""
         encoded = [w.encode("utf-8", "replace") for w in words]
@@ -73,6 +84,12 @@ class Vocabulary:
         symbols[np.cumsum(lengths) - 1] = self.final[flat[np.cumsum(lengths) - 1]]
         word = np.repeat(np.arange(len(words)), lengths)
         done_symbols, done_words = [], []
+        for i in np.flatnonzero(lengths > LONG_WORD):
+            merged = self._merge_long_word(symbols[word == i].tolist())
+            done_symbols.append(merged)
+            done_words.append(np.full(len(merged), i))
+        short = lengths[word] <= LONG_WORD
+        symbols, word = symbols[short], word[short]
         while len(symbols):
             keys = symbols[:-1] * self.size + symbols[1:]
             at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
@@ -96,6 +113,32 @@ class Vocabulary:
         order = np.argsort(word, kind="stable")
         return np.concatenate([np.zeros(0, np.int64), *done_symbols])[order], np.bincount(word, minlength=len(words))
 
+    def _merge_long_word(self, symbols: list[int]) -> np.ndarray:
+        """Merge one long word pair by pair: a round over all its symbols for every merge would take too long."""
+        n = len(symbols)
+        after, before = [*range(1, n), -1], list(range(-1, n - 1))
+        merges, size = self.merges, self.size
+        pairs = ((i, merges.get(symbols[i] * size + symbols[i + 1])) for i in range(n - 1))
+        # The lowest rank comes first, then the leftmost place.
+        queue = [found[0] * n + i for i, found in pairs if found]
+        heapq.heapify(queue)
+        while queue:
+            rank, i = divmod(heapq.heappop(queue), n)
+            j = after[i]
+            if symbols[i] < 0 or j < 0:
+                continue
+            found = merges.get(symbols[i] * size + symbols[j])
+            if found is None or found[0] != rank:
+                continue
+            symbols[i], symbols[j] = found[1], -1
+            after[i] = after[j]
+            if after[j] >= 0:
+                before[after[j]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b >= 0 and (next_merge := merges.get(symbols[a] * size + symbols[b])):
+                    heapq.heappush(queue, next_merge[0] * n + a)
+        return np.array([s for s in symbols if s >= 0])
+
     def _chunks(self, text: str) -> list[str]:
         """Lower-case text between white space; special tokens keep a blank in front as their mark."""
         parts = re.split("(" + "|".join(map(re.escape, self.special)) + ")", text) if "<" in text else [text]

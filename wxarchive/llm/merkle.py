@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from wxarchive.operators.joins import sized_small_side
 
 LEVELS = 10
+# Ancestors sent whole to every task; each carries its path, a few thousand bytes.
+MAX_BROADCAST_PATHS = 10_000
 STEPS = "array<struct<before:string,after:string>>"
 
 
@@ -125,7 +127,7 @@ def _descend(tiers: list[_Tier], above: DataFrame) -> DataFrame:
     """Every leaf with its path; ``above`` has one row (of, at, top) for each tree, and top.path leads on from its root."""
     for tier in reversed(tiers):
         inside = tier.blocks.withColumn("levels", _levels(tier.level)).join(
-            sized_small_side(above), (F.col("tree") == F.col("of")) & (F.col("start") == F.col("at"))
+            sized_small_side(above, MAX_BROADCAST_PATHS), (F.col("tree") == F.col("of")) & (F.col("start") == F.col("at"))
         )
         start = F.col("members")[0]["first"]
         path = lambda m: F.concat(_steps(m, F.col("levels"), start, tier.level), F.col("top.path"))

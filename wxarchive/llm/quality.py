@@ -2,7 +2,7 @@
 
 Two fixed rules reject very short texts and texts made of repeated passages.
 The rest are compared with the language they claim: a document's histograms
-of character classes and of common words are measured against those of all
+of character classes and of common words are measured against the mean of all
 documents of its language by Jensen-Shannon distance.  A document too short
 to fill a histogram is not judged by it.
 """
@@ -133,13 +133,20 @@ def divergence(histogram: Column, reference: Column) -> Column:
     return F.when((_total(histogram) > 0) & (_total(reference) > 0), distance)
 
 
-def _references(measured: DataFrame) -> DataFrame:
-    """Summed histograms of all documents, by language with a word list and for all others together."""
+def _references(measured: DataFrame, failed: Column) -> DataFrame:
+    """Mean histogram of all documents, by language with a word list and for all others together.
+
+    Each document counts as its shares, so a long one weighs no more than a
+    short one; those that a fixed rule rejects do not count.
+    """
     n_classes, n_words = len(CHARACTER_CLASSES) + 3, len(next(iter(COMMON_WORDS.values())).split()) + 1
-    return measured.groupBy("known").agg(
-        F.array(*(F.sum(F.col("classes")[i]).cast("double") for i in range(n_classes))).alias("all_classes"),
-        F.array(*(F.sum(F.col("common")[i]).cast("double") for i in range(n_words))).alias("all_common"),
-    )
+
+    def mean(histogram: str, n: int) -> Column:
+        total = _total(F.col(histogram))
+        share = lambda i: F.when(~failed & (total > 0), F.col(histogram)[i] / total)
+        return F.array(*(F.coalesce(F.avg(share(i)), F.lit(0.0)) for i in range(n)))
+
+    return measured.groupBy("known").agg(mean("classes", n_classes).alias("all_classes"), mean("common", n_words).alias("all_common"))
 
 
 def judge_quality(
@@ -160,8 +167,8 @@ def judge_quality(
     n_repeat_words, base_failed, kept, class_distance, word_distance.  A null
     text counts as empty and fails for having too few words.  Documents of a
     null or unlisted language are compared with the character classes of all
-    such documents and have no word distance.  The references sum over all
-    documents, so the verdicts do not depend on their order.  Repeated rows
+    such documents and have no word distance.  The references are means over
+    all documents that pass the two fixed rules, whatever their length and order.  Repeated rows
     stay repeated, and other columns of ``docs`` are not looked at.
     """
     body, language = F.coalesce(F.col(text), F.lit("")), F.col(lang)
@@ -198,7 +205,7 @@ def judge_quality(
     by_class = F.when(_total(F.col("classes")) >= min_characters, divergence(F.col("classes"), F.col("all_classes")))
     by_word = F.when(_total(F.col("common")) >= min_compared_words, divergence(F.col("common"), F.col("all_common")))
     # One row for each language with a word list, and one more.
-    compared = measured.join(F.broadcast(_references(measured)), "known").select(
+    compared = measured.join(F.broadcast(_references(measured, failed)), "known").select(
         "*", by_class.alias("class_distance"), by_word.alias("word_distance")
     )
     return compared.select(

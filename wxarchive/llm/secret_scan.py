@@ -13,7 +13,7 @@ import base64
 import binascii
 import json
 import re
-from bisect import bisect
+from bisect import bisect, bisect_left
 from collections.abc import Iterator
 
 from pyspark.sql import Column
@@ -42,6 +42,8 @@ SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.([A-Za-z0-9_-]++)\
 # Tags of the binary key encoding.
 INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
 OPEN_MAGIC = b"openssh-key-v1\0"
+# More parts than any private key has.
+MAX_PARTS = 12
 
 
 def _unbase64(text: str) -> bytes:
@@ -86,12 +88,53 @@ def _open_key_size(data: bytes) -> int:
     return at
 
 
-def _declared_size(data: bytes) -> int:
-    """Bytes of the key that ``data`` starts with, by its own account."""
-    if data.startswith(OPEN_MAGIC):
-        return _open_key_size(data)
-    wide = max(0, data[1] - 0x80)
-    return 2 + wide + (int.from_bytes(data[2 : 2 + wide]) if wide else data[1])
+class _Encoded:
+    """Bytes behind the base64 text from ``start`` on, decoded only where they are looked at."""
+
+    def __init__(self, code: str, start: int) -> None:
+        self.code, self.start = code, start
+        self.size = (len(code) - start) * 3 // 4
+
+    def read(self, at: int, count: int) -> bytes:
+        first = self.start + at // 3 * 4
+        last = first + (at % 3 + count + 2) // 3 * 4
+        text = self.code[first:last]
+        return _unbase64(text[:-1] if len(text) % 4 == 1 else text)[at % 3 :][:count]
+
+    def element(self, at: int) -> tuple[int, int, int]:
+        """Tag, start and end of the content of the element at a place; it ends at 0 if it is cut."""
+        head = self.read(at, 6)
+        if len(head) < 2 or head[1] > 0x84 or head[1] == 0x80:
+            return 0, 0, 0
+        wide = max(0, head[1] - 0x80)
+        size = int.from_bytes(head[2 : 2 + wide]) if wide else head[1]
+        return head[0], at + 2 + wide, at + 2 + wide + size
+
+    def key_size(self) -> int:
+        """Bytes of the key that starts here, if the lengths of its parts agree; 0 otherwise.
+
+        Only the heads of the parts are read, so a false start costs little, however long it claims to be.
+        """
+        if self.read(0, len(OPEN_MAGIC)) == OPEN_MAGIC:
+            at = len(OPEN_MAGIC)
+            for field in range(6):
+                at += 4 if field == 3 else 4 + int.from_bytes(self.read(at, 4))
+                if at > self.size:
+                    return 0
+            return at
+        _, at, end = self.element(0)
+        tags = []
+        while at < end <= self.size and len(tags) < MAX_PARTS:
+            tag, _, at = self.element(at)
+            tags.append(tag)
+            if not at:
+                return 0
+        return end if at == end and _has_key_parts(tags) else 0
+
+
+def _has_key_parts(tags: list[int]) -> bool:
+    """Whether the parts of a sequence are those of a key: many numbers, or a version with a curve's or a wrapped key."""
+    return len(tags) >= 9 and set(tags[:9]) == {INTEGER} or tags[:2] == [INTEGER, OCTETS] or tags[:3] == [INTEGER, SEQUENCE, OCTETS]
 
 
 def is_private_key(data: bytes) -> bool:
@@ -104,11 +147,8 @@ def is_private_key(data: bytes) -> bool:
     parts = _elements(outer[0][1])
     if not parts or parts[0][0] != INTEGER or parts[0][1] not in (b"\0", b"\1"):
         return False
-    tags = [tag for tag, _ in parts]
-    numbers = len(parts) >= 9 and set(tags[:9]) == {INTEGER}
-    curve = tags[1:2] == [OCTETS]
-    wrapped = tags[1:3] == [SEQUENCE, OCTETS] and bool(_elements(parts[1][1]))
-    return numbers or curve or wrapped
+    is_wrapped = parts[1:] and parts[1][0] == SEQUENCE
+    return _has_key_parts([tag for tag, _ in parts]) and (not is_wrapped or bool(_elements(parts[1][1])))
 
 
 def is_signed_token(header: str, payload: str) -> bool:
@@ -121,18 +161,20 @@ def is_signed_token(header: str, payload: str) -> bool:
 
 
 def _wrapped_keys(text: str) -> Iterator[tuple[int, int]]:
-    """Keys in base64 that may run over several lines; their own length tells where they end."""
-    end = 0
+    """Keys in base64 that may run over several lines; their own lengths tell where they end."""
+    end, block_end, places, code = 0, 0, [], ""
     for m in KEY_START.finditer(text):
         if m.start() < end or not VERSIONED.match(_unbase64(m[0])):
             continue
-        block = re.sub(BREAK, lambda b: " " * len(b[0]), WRAPPED.match(text, m.start())[0])
-        places = [i for i, c in enumerate(block) if c != " "]
-        data = _unbase64("".join(block.split())[: len(places) // 4 * 4])
-        size = _declared_size(data)
-        n = -(-size * 4 // 3)
-        if size and n <= len(places) and is_private_key(_unbase64("".join(block[i] for i in places[:n]))):
-            end = m.start() + places[n - 1] + 1
+        if m.start() >= block_end:
+            # The characters of a block without its breaks, and where each one stands; shared by all starts in it.
+            block = WRAPPED.match(text, m.start())
+            shown = re.sub(BREAK, lambda b: " " * len(b[0]), block[0])
+            places, code, block_end = [m.start() + i for i, c in enumerate(shown) if c != " "], shown.replace(" ", ""), block.end()
+        start = bisect_left(places, m.start())
+        n = -(-_Encoded(code, start).key_size() * 4 // 3)
+        if n and start + n <= len(code) and is_private_key(_unbase64(code[start : start + n])):
+            end = places[start + n - 1] + 1
             end += len(re.match("={0,2}", text[end : end + 2])[0])
             yield m.start(), end
 

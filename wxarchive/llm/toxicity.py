@@ -161,13 +161,16 @@ def train_toxicity(
 
     At most ``max_documents`` labelled documents are used, the same ones in
     every run.  Rows with a null label or id are left out; a null text counts
-    as empty.  Without any labelled document every probability is one half.
+    as empty.  Of documents with the same id, the first text in code-point order
+    is used.  Without any labelled document every probability is one half.
     """
     rated = labels.select(doc_id, *categories).dropna().dropDuplicates([doc_id])
     chosen = rated.orderBy(F.xxhash64(doc_id), doc_id).limit(max_documents)
     sample = (
         docs.select(doc_id, F.col(text).alias("text"))
         .join(F.broadcast(chosen), doc_id)
+        .groupBy(doc_id, *categories)
+        .agg(F.min("text").alias("text"))
         .select("text", *categories, F.pmod(F.xxhash64(doc_id, F.lit("fold")), F.lit(FOLDS)).alias("fold"))
         .checkpoint()
     )

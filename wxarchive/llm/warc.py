@@ -23,11 +23,12 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow.dataset as ds
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.llm.url_filter import host_of
@@ -35,6 +36,8 @@ from wxarchive.llm.url_filter import host_of
 CAPTURED_AT = "2024-01-01T00:00:00Z"
 LINES_PER_BLOCK = 3_000
 MAX_FILE_BYTES = 1_000_000_000
+# Bytes of payloads that a task holds at once, about.
+MAX_PAYLOADS = 16_000_000
 LEVEL = 4
 
 LOCATION = "file string, offset long, length long"
@@ -137,6 +140,18 @@ def _with_roles(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     )
 
 
+@contextmanager
+def _pages_sent_by_size(spark: SparkSession) -> Iterator[None]:
+    """While a job runs, send pages to Python workers by their bytes; Spark's usual 10,000 at once may be far too much."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, MAX_PAYLOADS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_archive(pages: DataFrame, root: str, revisit_from_bytes: int = 0) -> None:
     """Write ``pages`` (page_id, url, html) as archives under ``root``, with their index.
 
@@ -172,7 +187,9 @@ def write_archive(pages: DataFrame, root: str, revisit_from_bytes: int = 0) -> N
         files.close()
 
     captures = f"{root}/captures"
-    _with_roles(pages, revisit_from_bytes).mapInPandas(write_records, f"{LOCATION}, key string").write.parquet(captures)
+    records = _with_roles(pages, revisit_from_bytes).mapInPandas(write_records, f"{LOCATION}, key string")
+    with _pages_sent_by_size(pages.sparkSession):
+        records.write.parquet(captures)
     order = ["key", "file", "offset"]
     blocks = (
         pages.sparkSession.read.parquet(captures)
@@ -184,29 +201,34 @@ def write_archive(pages: DataFrame, root: str, revisit_from_bytes: int = 0) -> N
 
 
 def _locate(keys: DataFrame, root: str) -> DataFrame:
-    """Each block that may hold wanted keys, with those keys."""
+    """Each block that may hold wanted keys, with some of those keys; never more than Spark sends to a task at once."""
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(f"{root}/directory")
         directory = ds.dataset(folder, filesystem=store, format="parquet")
+        done = None
         for frame in frames:
-            wanted = sorted(set(frame["key"]))
+            # Keys come in order, so a key repeated from the frame before is its last one.
+            wanted = sorted(set(frame["key"]) - {done})
             if not wanted:
                 continue
+            done = wanted[-1]
             # Only the part of the directory that these keys fall into.
             near = (ds.field("last_key") >= wanted[0]) & (ds.field("first_key") <= wanted[-1])
             blocks = directory.to_table(filter=near).to_pandas().sort_values(["first_key", "last_key"], ignore_index=True)
             first, last = blocks["first_key"].tolist(), blocks["last_key"].tolist()
-            hits = [(i, k) for k in wanted for i in range(bisect_left(last, k), bisect_right(first, k))]
+            hits = defaultdict(list)
+            for k in wanted:
+                for i in range(bisect_left(last, k), bisect_right(first, k)):
+                    hits[i].append(k)
             if hits:
-                found = blocks.loc[[i for i, _ in hits], ["file", "offset", "length"]]
-                yield found.assign(key=[k for _, k in hits])
+                yield blocks.loc[list(hits), ["file", "offset", "length"]].assign(keys=list(hits.values()))
 
-    located = keys.repartitionByRange("key").mapInPandas(search, f"{LOCATION}, key string")
+    ordered = keys.where("key IS NOT NULL").repartitionByRange("key").sortWithinPartitions("key")
+    located = ordered.select("key").mapInPandas(search, f"{LOCATION}, keys array<string>")
     # Each row stands for thousands of reads, so few bytes must not end up in few tasks.
     tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # A block has a fixed number of lines, so at most as many keys meet here.
-    return located.repartition(tasks, "file", "offset", "length").groupBy("file", "offset", "length").agg(F.collect_set("key").alias("keys"))
+    return located.repartition(tasks, "file", "offset", "length")
 
 
 def read_captures(keys: DataFrame, root: str, with_payload: bool = False) -> DataFrame:
@@ -217,9 +239,13 @@ def read_captures(keys: DataFrame, root: str, with_payload: bool = False) -> Dat
     that the archive lacks give no row; repeated keys change nothing.
     """
 
+    names = [c.split()[0] for c in CAPTURE.split(", ")]
+
+    def as_frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, folder = fs.FileSystem.from_uri(root)
-        names = [c.split()[0] for c in CAPTURE.split(", ")]
         for frame in frames:
             for name, offset, length, wanted in frame[["file", "offset", "length", "keys"]].itertuples(index=False):
                 with store.open_input_file(f"{folder}/index/{name}") as block:
@@ -228,11 +254,16 @@ def read_captures(keys: DataFrame, root: str, with_payload: bool = False) -> Dat
                 for key, file, start, size in lines:
                     if key in keys_here:
                         places[file].append((start, size))
-                rows = []
+                rows, held = [], 0
                 for file, ranges in places.items():
                     with store.open_input_file(f"{folder}/archive/{file}") as archive:
-                        rows += [unpack_record(archive.read_at(size, start)) for start, size in sorted(ranges)]
-                captures = pd.DataFrame(rows, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
-                yield captures if with_payload else captures.assign(payload=None)
+                        for start, size in sorted(ranges):
+                            *fields, payload = unpack_record(archive.read_at(size, start))
+                            rows.append((*fields, payload if with_payload else None))
+                            held += len(payload or b"") if with_payload else 0
+                            if held > MAX_PAYLOADS:
+                                yield as_frame(rows)
+                                rows, held = [], 0
+                yield as_frame(rows)
 
     return _locate(keys, root).mapInPandas(read, CAPTURE)
