@@ -36,6 +36,8 @@ WORD = re.compile(r"\S+")
 MARKS = ".,;:!?"
 # Where the words lie that speak for a word's tag, and what they are to it.
 PLACES = ((0, "is"), (-1, "last"), (1, "next"), (-1, "before"), (-2, "before"), (-3, "before"))
+# What tells a word that repeats the one before it.
+AGAIN = "again"
 # Words that are tagged together, unless one text has more.
 WORDS_AT_ONCE = 400_000
 
@@ -206,6 +208,52 @@ OMNIS!! ISTE!! NATUS!! ERROR,!! SIT!! AT!! VOLUPTATEM.!! ACCUSANTIUM.
 DOLOREMQUE!! THE!! LAUDANTIUM!! TOTAM!! REM.
 Aperiam### eaque%%% ipsa$$$ quae,*** ab&&& illo.### Inventore%%% of$$$ veritatis&&& at###
 Quasi Architecto Beatae Vitae Dicta
+The book was written by [name:John Carter] in the winter
+a letter by [name:Mary Collins] was found
+by [name:David Moore] and others
+said [name:Mary Hughes], who lives near the river
+said [name:Peter Lang] in the town
+according to [name:David Foster] the road is closed
+according to [name:Jane Wells], it was late
+I spoke with [name:Peter Marsh] yesterday
+she came with [name:Jane Porter] to the office
+they met [name:Anna Schmidt] at the station
+we saw [name:Thomas Reed] in the hall
+his friend [name:Thomas Cole] was there
+her sister [name:Anna Price] lives in the city
+then [name:Sarah Bennett] wrote to the paper
+and [name:Sarah Quinn] said that it was good
+the house of [name:Michael Grant] is old
+thanks to [name:Michael Stone] for the help
+[name:James Wood] was born in the north of the country
+[name:James Hart] and [name:Laura Hart] live here
+in the words of [name:Robert Frank], it is over
+a talk by [name:Robert Blake] on the history of the town
+My SSN: [identity:987654321]
+ssn: [identity:123121234]
+SSN [identity:219099999] on file
+Contact Customer Service for help
+contact Technical Support for more
+Please contact Customer Support about the order
+please ask Technical Service for the number
+Visit the Help Center or the Main Office
+The Great Northern Railway ran to the coast
+The University of the North is old
+a map by National Press was found
+according to World News the road is closed
+she works with United Nations in the city
+they met at Central Station in the evening
+the house of Green Energy is new
+Inan. Rethe was on the hand. Atin to of in
+Ouel. Lemen est le dans. Éoux et la de. Par. Quel est pas
+Sien. Werdt und der ist. Ichen von einen. Die. Auf ist dem
+Cióna. Ñados en la que. Esta no es. Aquela y los. Por. Ando es de
+Is. Thering that the. It is. Edwen was that. Orble for the
+Name. Ander is in the. Dear. Ontha of to. Contact. Wheren at
+Onshe Onshe Onshe Onshe Onshe Onshe and the
+Lepas Lepas Lepas Lepas Lepas de la
+Erston Erston Erston Erston Erston Erston
+Street Street Street Street Street Street in the town
 """
 
 
@@ -245,7 +293,8 @@ def _names(role: str, shape: str, mark: str, plain: str) -> list[str]:
 def _features(words: list[str], known: Container[str]) -> list[list[str]]:
     """Names for each word of a text, from itself and the words around it."""
     about = _describe(["", "", "", *words, ""], known)
-    return [[n for step, role in PLACES for n in _names(role, *about[i + step])] for i in range(3, len(about) - 1)]
+    named = [[n for step, role in PLACES for n in _names(role, *about[i + step])] for i in range(3, len(about) - 1)]
+    return [names + [AGAIN] * (i > 0 and words[i] == words[i - 1]) for i, names in enumerate(named)]
 
 
 def _scores(texts: list[list[str]], chain: crf.Chain) -> np.ndarray:
@@ -256,6 +305,7 @@ def _scores(texts: list[list[str]], chain: crf.Chain) -> np.ndarray:
     ids = np.fromiter((number[w] for words in texts for w in itertools.chain(gap, words)), np.int64)
     ids = np.append(ids, number[""])
     real = np.flatnonzero(ids != number[""])
+    again = ids[real] == ids[real - 1]
     # Far fewer descriptions than words.
     known = {name.partition(" word=")[2] for name in chain.features if " word=" in name}
     kinds = defaultdict(itertools.count().__next__)
@@ -265,6 +315,8 @@ def _scores(texts: list[list[str]], chain: crf.Chain) -> np.ndarray:
     for step, role in PLACES:
         numbers = [[chain.features[n] for n in _names(role, *k) if n in chain.features] for k in kinds]
         scores += np.stack([chain.emission[n].sum(axis=0) for n in numbers])[ids[real + step]]
+    if AGAIN in chain.features:
+        scores[again] += chain.emission[chain.features[AGAIN]]
     return scores
 
 
