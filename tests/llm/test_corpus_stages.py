@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wxarchive.llm import bpe, jobs, toxicity
@@ -65,3 +66,15 @@ def test_encoding_keeps_every_row(spark, tokenizer_path, monkeypatch):
     found = corpus_pipeline.encode(spark, documents(spark, ODD), "").collect()
     assert [(r["doc_id"], r["text"]) for r in found] == ODD
     assert corpus_pipeline.encode(spark, documents(spark, []), "").count() == 0
+
+
+def test_stages_keep_columns_with_any_name(spark, monkeypatch):
+    names = ["row", "key", "mix", "toxic", "_row", "_mix", "_copy", "_toxicity", "size", "hash", "fp"]
+    docs = documents(spark, [(1, COPY), (2, OTHER)]).select("*", *(F.lit(n).alias(n) for n in names))
+    always_clean = F.struct(F.lit(0.0).alias("toxic"))
+    monkeypatch.setattr(jobs, "toxicity_chain", lambda *_: None)
+    monkeypatch.setattr(toxicity, "toxicity", lambda *_: always_clean)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert {tuple(r[n] for n in names) for r in found.collect()} == {tuple(names)}
