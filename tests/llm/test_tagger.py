@@ -66,3 +66,23 @@ def test_held_out_lines():
 
 def test_repeated_capitalised_words_are_no_address():
     assert pii.personal_data(["Anshe " * 40 + "and the road", "Oru. Mill is in the. Der. Enzu"], personal_data_tagger()) == [[], []]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_decoding_finds_the_best_of_all_tag_sequences(seed):
+    draw = np.random.default_rng(seed)
+    chain = crf.Chain(["a", "b", "c"], {}, np.zeros((0, 3)), draw.normal(size=(4, 3)))
+    lengths = draw.permutation([1, 2, 5, 6, 5])
+    scores = draw.normal(size=(lengths.sum(), 3))
+
+    def total(tags, own):
+        return own[range(len(tags)), tags].sum() + sum(chain.transition[a, b] for a, b in zip((-1, *tags), tags))
+
+    best = [max(itertools.product(range(3), repeat=len(own)), key=lambda t: total(t, own)) for own in np.split(scores, np.cumsum(lengths)[:-1])]
+    assert crf.decode(chain, scores, lengths).tolist() == [t for tags in best for t in tags]
+
+
+def test_sentence_starts_are_no_names():
+    # Invented words that no training line holds.
+    text = "Brimmel fose the garl. Tarnow is at the wode. Ilver, and of it. Querl! Sandic to the orm."
+    assert pii.personal_data([text], personal_data_tagger()) == [[]]

@@ -59,9 +59,8 @@ def decode(chain: Chain, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return tags[place]
 
 
-def _gradient(chain: Chain, sequence: Sequence[Sequence[int]], gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _gradient(chain: Chain, scores: np.ndarray, gold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Observed minus expected counts, for the tags of each position and for transitions."""
-    scores = np.stack([chain.emission[numbers].sum(axis=0) for numbers in sequence])
     n, k = scores.shape
     forward, backward = np.empty((n, k)), np.zeros((n, k))
     forward[0] = scores[0] + chain.transition[-1]
@@ -82,21 +81,27 @@ def _gradient(chain: Chain, sequence: Sequence[Sequence[int]], gold: np.ndarray)
     return tags, moves
 
 
-def train(sequences: Sequence[Features], tags: Sequence[Sequence[str]], rounds: int = 60, decay: float = 0.01) -> Chain:
+def train(sequences: Sequence[Features], tags: Sequence[Sequence[str]], rounds: int = 60, decay: float = 0.1) -> Chain:
     """Fit a chain to labelled sequences by adaptive gradient steps; the same table gives the same chain."""
     names = sorted({t for ts in tags for t in ts})
     features = {f: i for i, f in enumerate(sorted({f for s in sequences for fs in s for f in fs}))}
     chain = Chain(names, features, np.zeros((len(features), len(names))), np.zeros((len(names) + 1, len(names))))
-    numbered = [[[features[f] for f in fs] for fs in s] for s in sequences]
     gold = [np.array([names.index(t) for t in ts]) for ts in tags]
+    # All features of all positions end to end, and where each position and each feature has its own.
+    positions = [fs for s in sequences for fs in s]
+    numbers = np.array([features[f] for fs in positions for f in fs])
+    counts = np.array([len(fs) for fs in positions])
+    starts = np.cumsum(counts) - counts
+    by_feature = np.argsort(numbers, kind="stable")
+    firsts = np.searchsorted(numbers[by_feature], np.arange(len(features)))
+    holder = np.repeat(np.arange(len(positions)), counts)[by_feature]
+    ends = np.cumsum([len(s) for s in sequences])[:-1]
     squares = [np.full_like(chain.emission, 1e-6), np.full_like(chain.transition, 1e-6)]
     for _ in range(rounds):
-        emission, transition = -decay * chain.emission, -decay * chain.transition
-        for sequence, known in zip(numbered, gold, strict=True):
-            by_tag, moves = _gradient(chain, sequence, known)
-            transition += moves
-            for position, numbers in enumerate(sequence):
-                np.add.at(emission, numbers, by_tag[position])
+        scores = np.split(np.add.reduceat(chain.emission[numbers], starts), ends)
+        by_tag, moves = zip(*(_gradient(chain, s, known) for s, known in zip(scores, gold, strict=True)))
+        emission = np.add.reduceat(np.concatenate(by_tag)[holder], firsts) - decay * chain.emission
+        transition = np.sum(moves, axis=0) - decay * chain.transition
         for weights, step, square in zip((chain.emission, chain.transition), (emission, transition), squares, strict=True):
             square += step**2
             weights += 0.5 * step / np.sqrt(square)
