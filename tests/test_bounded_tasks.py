@@ -46,3 +46,13 @@ def test_report_after_ingest_of_many_copies(spark, repeated, tmp_dir):
     assert [tuple(r) for r in maxima.collect()] == [(2018, "010010", 23)]
     in_task = plan.dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
     assert in_task <= 120
+
+
+def test_restartable_ingest_deals_out_a_known_backlog(spark, repeated, tmp_dir):
+    runs, files, lines = repeated
+    lines.coalesce(1).write.parquet(f"{tmp_dir}/lines")
+    stream = sources.line_table_stream(spark, f"{tmp_dir}/lines")
+    archive_stream.resumable_ingest(runs, files, stream, f"{tmp_dir}/archive", f"{tmp_dir}/state", backlog=lines).awaitTermination()
+    expected = ingest.plan_ingest(*repeated).appended
+    assert Counter(archive.read_archive(spark, f"{tmp_dir}/archive").collect()) == Counter(expected.collect())
+    assert _files(spark, f"{tmp_dir}/archive/year=2018") > 4

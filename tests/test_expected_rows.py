@@ -112,5 +112,6 @@ def test_stopped_ingest_goes_on_when_called_again(spark, small_tables, monkeypat
     first, again = (jobs.resume_interrupted_ingest(spark, small_tables) for _ in range(2))
     root = f"{places[0]}-uninterrupted"
     jobs.ingest_station_files(spark, small_tables, root)
-    assert len(set(places)) == 1
+    # The stopped run is finished where it was; the call after that starts anew.
+    assert places[0] == places[1] != places[2]
     assert rows(first) == rows(again) == rows(archive.read_archive(spark, root))
