@@ -56,3 +56,12 @@ def test_restartable_ingest_deals_out_a_known_backlog(spark, repeated, tmp_dir):
     expected = ingest.plan_ingest(*repeated).appended
     assert Counter(archive.read_archive(spark, f"{tmp_dir}/archive").collect()) == Counter(expected.collect())
     assert _files(spark, f"{tmp_dir}/archive/year=2018") > 4
+
+
+def test_kept_maxima_append_copies_in_several_tasks(spark, repeated, tmp_dir):
+    root, kept = f"{tmp_dir}/archive", f"{tmp_dir}/report"
+    kept_maxima.start_report(spark, root, kept)
+    kept_maxima.apply_runs(spark, *repeated, root, kept)
+    assert [tuple(r) for r in kept_maxima.maximum_changes(spark, kept).collect()] == [(1, 2018, "010010", None, 23)]
+    assert loads.read_loads(spark, root).count() == 240
+    assert _files(spark, f"{root}/data") > 4

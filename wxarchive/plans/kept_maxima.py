@@ -89,5 +89,5 @@ def apply_runs(spark: SparkSession, runs: DataFrame, files: DataFrame, lines: Da
         if not has_load(spark, archive_root, f"batch {batch}"):
             plan = plan_ingest(here, files, lines)
             report_missing(plan.manifest)
-            store_load(plan.appended, archive_root, label=f"batch {batch}")
+            store_load(plan.dealt, archive_root, label=f"batch {batch}", clustered=True)
         run_changes(here, files, lines, kept_maxima(spark, report_root)).write.mode("overwrite").parquet(changes)

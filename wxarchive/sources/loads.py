@@ -74,18 +74,21 @@ def read_loads(spark: SparkSession, root: str) -> DataFrame:
     return named.join(sized_small_side(live), ["load", *ARCHIVE_PARTITIONING], "left_semi").select(*STORED_COLUMNS)
 
 
-def store_load(rows: DataFrame, root: str, *, replaced: DataFrame | None = None, label: str | None = None) -> None:
+def store_load(
+    rows: DataFrame, root: str, *, replaced: DataFrame | None = None, label: str | None = None, clustered: bool = False
+) -> None:
     """Add ``rows`` to the archive as one load.
 
     With ``replaced`` (year, usaf), these partitions then hold only rows of
     this load, or none; ``rows`` must not touch others.  ``label`` is a name to
-    ask for with :func:`has_load`.
+    ask for with :func:`has_load`.  ``clustered`` is as in
+    :func:`wxarchive.sources.archive.append_to_archive`.
     """
     spark = rows.sparkSession
     earlier = spark.read.schema(_LOADS).parquet(f"{root}/loads").agg(F.max("load")).first()[0] if exists(spark, f"{root}/loads") else None
     name = f"{int(earlier.split('-')[0]) + 1 if earlier else 1:08d}-{uuid.uuid4().hex[:8]}"
     folder = f"{root}/data/load={name}"
-    append_to_archive(rows, folder)
+    append_to_archive(rows, folder, clustered=clustered)
     written = spark.read.schema(STORED_SCHEMA).orc(folder).withColumn("usaf", _station())
     touched = written.groupBy(*ARCHIVE_PARTITIONING).agg(
         F.count("*").alias("rows"), F.sum(_row_hash(1)).alias("sum_a"), F.sum(_row_hash(2)).alias("sum_b")
