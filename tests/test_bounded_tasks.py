@@ -65,3 +65,11 @@ def test_kept_maxima_append_copies_in_several_tasks(spark, repeated, tmp_dir):
     assert [tuple(r) for r in kept_maxima.maximum_changes(spark, kept).collect()] == [(1, 2018, "010010", None, 23)]
     assert loads.read_loads(spark, root).count() == 240
     assert _files(spark, f"{root}/data") > 4
+
+
+def test_different_rows_are_found_behind_the_shuffle(spark, repeated):
+    runs, files, lines = repeated
+    found = refresh.different_observations(files, lines.union(lines))
+    assert Counter(found.collect()) == Counter(valid_observations(lines).collect())
+    scan = _plan(refresh.different_observations(files, lines)).split("Exchange hashpartitioning")[1]
+    assert "HashAggregate" not in scan

@@ -12,11 +12,23 @@ from pyspark.sql import functions as F
 from wxarchive.operators.duplicates import STATION_HOUR
 from wxarchive.operators.joins import sized_small_side
 from wxarchive.operators.requests import requested_file_manifest
-from wxarchive.plans.ingest import report_missing, requested_observations
+from wxarchive.plans.ingest import report_missing, requested_observations, sized_requests
 from wxarchive.schema import ARCHIVE_PARTITIONING, STORED_COLUMNS
 from wxarchive.sources.loads import read_loads, store_load, stored_partitions
 
 
+def different_observations(requests: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each different row of the requested files once.
+
+    Rows are dealt by hour first, so that no task of the scan gathers all its
+    different rows in memory.
+    """
+    wanted = requests.select("file_path").distinct()
+    _, tasks = sized_requests(wanted, lines)
+    loaded = requested_observations(wanted, lines).select(*STORED_COLUMNS).na.fill("", ["usaf"])
+    return loaded.repartition(tasks, *STATION_HOUR).distinct()
+
+
 def refresh_archive(spark: SparkSession, runs: DataFrame, files: DataFrame, lines: DataFrame, root: str) -> None:
     """Load the requested files so that their station hours replace those stored before.
 
@@ -27,7 +39,7 @@ def refresh_archive(spark: SparkSession, runs: DataFrame, files: DataFrame, line
     """
     manifest = requested_file_manifest(runs, files)
     report_missing(manifest)
-    fresh = requested_observations(manifest.where("exists"), lines).select(*STORED_COLUMNS).na.fill("", ["usaf"]).distinct().checkpoint()
+    fresh = different_observations(manifest.where("exists"), lines).checkpoint()
     touched = fresh.select(*ARCHIVE_PARTITIONING).distinct().checkpoint()
     stored = read_loads(spark, root).join(sized_small_side(touched), ARCHIVE_PARTITIONING, "left_semi").alias("stored")
     hours = fresh.select(*STATION_HOUR).distinct().alias("fresh")
