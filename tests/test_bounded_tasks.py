@@ -73,3 +73,11 @@ def test_different_rows_are_found_behind_the_shuffle(spark, repeated):
     assert Counter(found.collect()) == Counter(valid_observations(lines).collect())
     scan = _plan(refresh.different_observations(files, lines)).split("Exchange hashpartitioning")[1]
     assert "HashAggregate" not in scan
+
+
+def test_reconciling_moves_each_row_once(spark, repeated):
+    rows = valid_observations(repeated[2])
+    compared = reconcile.reconcile_archive(rows, rows.where("hour > 0"))
+    assert [tuple(r) for r in compared.collect()] == [("010010", "99999", 2018, 48, 46, 2, 0, 0)]
+    # The second shuffle moves the counts of each station and year.
+    assert _plan(reconcile.reconcile_archive(rows, rows)).split("Initial Plan")[-1].count("Exchange") == 2

@@ -47,13 +47,13 @@ def reconcile_archive(raw: DataFrame, archive: DataFrame) -> DataFrame:
     Both sides hold stored observations; repeated rows change nothing, and a
     null wban is a station of its own.  Instead of a join, the rows of both
     sides are grouped together: a row that only one side holds marks its hour
-    as changed.  Copies are merged before each shuffle, so no station or hour
-    can crowd one task.
+    as changed.  The rows are shuffled once, by hour, which serves both the
+    different rows and the hours; only counts move after that.
     """
     sides = raw.select(*STORED_COLUMNS, F.lit(True).alias("in_raw"), F.lit(False).alias("in_archive")).union(
         archive.select(*STORED_COLUMNS, F.lit(False), F.lit(True))
     )
-    rows = sides.groupBy(*STORED_COLUMNS).agg(
+    rows = sides.repartition(*STATION_HOUR).groupBy(*STORED_COLUMNS).agg(
         F.bool_or("in_raw").alias("in_raw"), F.bool_or("in_archive").alias("in_archive")
     )
     hours = rows.groupBy(*STATION_HOUR).agg(
