@@ -80,6 +80,26 @@ def test_refresh_replaces_station_hours_and_mirror_follows(spark, tmp_dir):
     assert refresh.mirror_archive(spark, root, copy).count() == 0
 
 
+def test_reading_some_partitions_opens_only_loads_that_hold_them(spark, tmp_dir):
+    loads.store_load(observations(spark, [row(0), row(0, usaf="")]), tmp_dir)
+    wanted = observations(spark, [row(0), row(0, usaf="c")]).select("year", "usaf")
+    loads.store_load(observations(spark, [row(1), row(2)]), tmp_dir, replaced=wanted)
+    found = loads.read_loads(spark, tmp_dir, wanted)
+    assert Counter(map(tuple, found.collect())) == Counter([row(1), row(2)])
+    assert all("/load=00000002-" in f for f in found.inputFiles())
+    empty = observations(spark, [row(0, usaf="")]).select("year", "usaf")
+    assert [tuple(r) for r in loads.read_loads(spark, tmp_dir, empty).collect()] == [row(0, usaf="")]
+
+
+def test_digest_is_the_exact_sum_of_the_hashes(spark, tmp_dir):
+    rows = observations(spark, [row(h, temperature=str(t)) for h in range(24) for t in range(20)])
+    loads.store_load(rows, tmp_dir)
+    hashes = rows.select(loads._row_hash(1), loads._row_hash(2)).collect()
+    assert min(h[0] for h in hashes) < 0 < max(h[0] for h in hashes)
+    [found] = loads.stored_partitions(spark, tmp_dir).select("rows", "sum_a", "sum_b").collect()
+    assert tuple(map(int, found)) == (480, sum(h[0] for h in hashes), sum(h[1] for h in hashes))
+
+
 def test_kept_maxima_follow_each_run_once(spark, tmp_dir, monkeypatch):
     root, report = f"{tmp_dir}/archive", f"{tmp_dir}/report"
     loads.store_load(observations(spark, [row(0, "50"), row(0, "abc", usaf="010014")]), root)

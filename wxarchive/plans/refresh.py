@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxarchive.operators.duplicates import STATION_HOUR
-from wxarchive.operators.joins import sized_small_side
 from wxarchive.operators.requests import requested_file_manifest
 from wxarchive.plans.ingest import report_missing, requested_observations, sized_requests
 from wxarchive.schema import ARCHIVE_PARTITIONING, STORED_COLUMNS
@@ -41,7 +40,7 @@ def refresh_archive(spark: SparkSession, runs: DataFrame, files: DataFrame, line
     report_missing(manifest)
     fresh = different_observations(manifest.where("exists"), lines).checkpoint()
     touched = fresh.select(*ARCHIVE_PARTITIONING).distinct().checkpoint()
-    stored = read_loads(spark, root).join(sized_small_side(touched), ARCHIVE_PARTITIONING, "left_semi").alias("stored")
+    stored = read_loads(spark, root, touched).alias("stored")
     hours = fresh.select(*STATION_HOUR).distinct().alias("fresh")
     same = [F.col(f"stored.{c}").eqNullSafe(F.col(f"fresh.{c}")) for c in STATION_HOUR]
     kept = stored.join(hours, same, "left_anti")
@@ -62,6 +61,5 @@ def mirror_archive(spark: SparkSession, root: str, copy: str) -> DataFrame:
     rows = lambda side: F.coalesce(F.col(f"{side}.rows"), F.lit(0).cast("long"))
     differing = compared.select(*ARCHIVE_PARTITIONING, rows("theirs").alias("rows_before"), rows("ours").alias("rows_after")).checkpoint()
     if not differing.isEmpty():
-        changed = read_loads(spark, root).join(sized_small_side(differing.select(*ARCHIVE_PARTITIONING)), ARCHIVE_PARTITIONING, "left_semi")
-        store_load(changed, copy, replaced=differing)
+        store_load(read_loads(spark, root, differing), copy, replaced=differing)
     return differing

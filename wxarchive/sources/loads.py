@@ -21,6 +21,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from wxarchive.operators.joins import sized_small_side
 from wxarchive.schema import ARCHIVE_PARTITIONING, STORED_COLUMNS, STORED_SCHEMA
@@ -29,11 +30,20 @@ from wxarchive.workspace import exists
 
 _LOADS = "load string, label string, year int, usaf string, replaces boolean, rows long, sum_a decimal(38,0), sum_b decimal(38,0)"
 
+# The folder of a load names it, so it reads as a column.
+_STORED_LOADS = StructType([*STORED_SCHEMA, StructField("load", StringType())])
+
 
 def _row_hash(seed: int) -> Column:
     # Hashes pass over nulls, so which columns are null is hashed too.
     nulls = [F.col(c).isNull() for c in STORED_COLUMNS]
-    return F.xxhash64(F.lit(seed), *STORED_COLUMNS, *nulls).cast("decimal(20,0)")
+    return F.xxhash64(F.lit(seed), *STORED_COLUMNS, *nulls)
+
+
+def _hash_sum(seed: int) -> Column:
+    """The exact sum of the rows' hashes; the halves are summed as integers, which costs less than adding decimals."""
+    high, low = F.shiftright(_row_hash(seed), 32), _row_hash(seed).bitwiseAND(F.lit(2**32 - 1))
+    return (F.sum(high).cast("decimal(20,0)") * F.lit(2**32) + F.sum(low)).cast("decimal(30,0)")
 
 
 def _station(usaf: str = "usaf") -> Column:
@@ -61,17 +71,22 @@ def stored_partitions(spark: SparkSession, root: str) -> DataFrame:
     return summed.where("rows > 0")
 
 
-def read_loads(spark: SparkSession, root: str) -> DataFrame:
-    """All rows of the archive, in stored column order."""
-    live = _loads(spark, root).where("rows > 0").select("load", *ARCHIVE_PARTITIONING).checkpoint()
+def read_loads(spark: SparkSession, root: str, partitions: DataFrame | None = None) -> DataFrame:
+    """All rows of the archive, or those of some ``partitions`` (year, usaf), in stored column order.
+
+    Only loads that hold rows of these partitions are opened.
+    """
+    live = _loads(spark, root).where("rows > 0").select("load", *ARCHIVE_PARTITIONING)
+    if partitions is not None:
+        wanted = partitions.select("year", _station().alias("usaf"))
+        live = live.join(wanted, ARCHIVE_PARTITIONING, "left_semi")
+    live = live.checkpoint()
     names = sorted(r["load"] for r in live.select("load").distinct().collect())
     if not names:
         return empty_observations(spark)
     folders = [f"{root}/data/load={name}" for name in names]
-    rows = spark.read.schema(STORED_SCHEMA).option("basePath", f"{root}/data").orc(folders)
-    files = F.regexp_extract(F.col("_metadata.file_path"), "/load=([^/]+)/", 1)
-    named = rows.withColumn("load", files).withColumn("usaf", _station())
-    return named.join(sized_small_side(live), ["load", *ARCHIVE_PARTITIONING], "left_semi").select(*STORED_COLUMNS)
+    rows = spark.read.schema(_STORED_LOADS).option("basePath", f"{root}/data").orc(folders)
+    return rows.withColumn("usaf", _station()).join(sized_small_side(live), ["load", *ARCHIVE_PARTITIONING], "left_semi").select(*STORED_COLUMNS)
 
 
 def store_load(
@@ -91,7 +106,7 @@ def store_load(
     append_to_archive(rows, folder, clustered=clustered)
     written = spark.read.schema(STORED_SCHEMA).orc(folder).withColumn("usaf", _station())
     touched = written.groupBy(*ARCHIVE_PARTITIONING).agg(
-        F.count("*").alias("rows"), F.sum(_row_hash(1)).alias("sum_a"), F.sum(_row_hash(2)).alias("sum_b")
+        F.count("*").alias("rows"), _hash_sum(1).alias("sum_a"), _hash_sum(2).alias("sum_b")
     )
     if replaced is not None:
         touched = replaced.select("year", _station().alias("usaf")).distinct().join(touched, ARCHIVE_PARTITIONING, "left")
